@@ -96,9 +96,14 @@ class SnapshotTable:
         v = self.versions()
         return f"{self.path}/{v[-1]}" if v else None
 
-    def publish(self, df: DataFrame, partition_by: tuple[str, ...] = ()) -> str:
-        """Write ``df`` as the newest version and return its folder."""
-        version = f"{self.path}/v={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    def publish(self, df: DataFrame, partition_by: tuple[str, ...] = (), version: str | None = None) -> str:
+        """Write ``df`` as the newest version and return its folder.
+
+        ``version`` names the version explicitly (it must sort after older
+        ones); by default it is the current time in milliseconds.
+        """
+        name = version or f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+        version = f"{self.path}/v={name}"
         w = df.write.mode("errorifexists")
         if partition_by:
             w = w.partitionBy(*partition_by)
