@@ -28,23 +28,44 @@ def loose(c: Column | str, collation: str) -> Column:
     return c if is_binary(collation) else F.collate(c, collation)
 
 
+def _exact_first(exact: Column, collated: Column) -> Column:
+    """``exact`` when it holds, else ``collated``.
+
+    Byte equality implies loose equality, so testing the cheap byte comparison
+    first gives the same answer while the collator only runs on the few values
+    that are spelled differently.
+    """
+    return F.when(exact, F.lit(True)).otherwise(collated)
+
+
 def loose_in(c: Column | str, values: Iterable[str], collation: str) -> Column:
     """Loosely equal to one of ``values``; null when the column is null."""
-    return loose(c, collation).isin(list(values))
+    c = F.col(c) if isinstance(c, str) else c
+    values = list(values)
+    if is_binary(collation):
+        return c.isin(values)
+    return _exact_first(c.isin(values), loose(c, collation).isin(values))
 
 
 def loose_eq(c: Column | str, value: str, collation: str) -> Column:
-    return loose(c, collation) == F.lit(value)
+    c = F.col(c) if isinstance(c, str) else c
+    if is_binary(collation):
+        return c == F.lit(value)
+    return _exact_first(c == F.lit(value), loose(c, collation) == F.lit(value))
 
 
 def loose_startswith_any(c: Column | str, prefixes: Iterable[str], collation: str) -> Column:
     """True when the text begins loosely with one of the prefixes; null when the text is null."""
-    lc = loose(c, collation)
-    out = None
+    c = F.col(c) if isinstance(c, str) else c
+    exact = collated = None
     for p in prefixes:
-        t = lc.startswith(F.lit(p))
-        out = t if out is None else (out | t)
-    return out
+        e = c.startswith(F.lit(p))
+        t = loose(c, collation).startswith(F.lit(p))
+        exact = e if exact is None else (exact | e)
+        collated = t if collated is None else (collated | t)
+    if is_binary(collation):
+        return exact
+    return _exact_first(exact, collated)
 
 
 def plain(c: Column) -> Column:
@@ -88,3 +109,59 @@ def canonicalize(df: DataFrame, column: str, collation: str, out: str | None = N
     if out not in df.columns:
         exprs.append(F.col("_canonical").alias(out))
     return joined.select(*exprs)
+
+
+# Printable ASCII text. For such strings, loose equality is exactly equality
+# after ASCII lower-casing (every printable ASCII character has its own primary
+# weight apart from letter case); tests verify this against Spark's collator.
+ASCII_TEXT = r"^[ -~]*$"
+
+
+class LooseKeys:
+    """Byte keys for loose equality: equal keys exactly when the texts are loosely equal.
+
+    Printable-ASCII texts are keyed by their lower-case form, a plain string, so
+    grouping and joining on the key use hash aggregation and hash joins. Other
+    spellings (accents, other scripts, control characters) are rare; they are
+    collected once from ``universe``, grouped with the collator, matched to an
+    equal ASCII text when one exists, and looked up by their exact spelling.
+    """
+
+    def __init__(self, universe: DataFrame, column: str, collation: str):
+        from tagwatch.functions.joins import broadcast_if_small, materialize
+
+        self.column = column
+        self.collation = collation
+        self.mapping = None
+        if is_binary(collation):
+            return
+        c = F.col(column)
+        odd = materialize(universe.where(c.isNotNull() & ~c.rlike(ASCII_TEXT)).select(c.alias("_sp")).distinct())
+        if odd.limit(1).count() == 0:
+            return
+        groups = materialize(odd.groupBy(F.collate(F.col("_sp"), collation).alias("_g"))
+                             .agg(F.min("_sp").alias("_canon")))
+        ascii_values = universe.where(c.rlike(ASCII_TEXT)).select(c.alias("_a"))
+        partners = (ascii_values.join(broadcast_if_small(groups, ["_canon"]),
+                                      F.collate(F.col("_a"), collation) == F.col("_g"))
+                    .groupBy("_canon").agg(F.min(F.lower("_a")).alias("_fold")))
+        keyed = (odd.join(groups, F.collate(F.col("_sp"), collation) == F.col("_g"))
+                 .join(partners, "_canon", "left")
+                 .select("_sp", F.coalesce(F.col("_fold"), F.concat(F.lit("\u0001"), F.col("_canon")))
+                         .alias("_loose_key")))
+        self.mapping = materialize(keyed)
+
+    def add(self, df: DataFrame, out: str = "_key") -> DataFrame:
+        """``df`` plus column ``out`` holding the key of ``column`` (null for null)."""
+        from tagwatch.functions.joins import broadcast_if_small
+
+        c = df[self.column]
+        if is_binary(self.collation):
+            return df.withColumn(out, c)
+        fast = F.when(c.rlike(ASCII_TEXT), F.lower(c))
+        if self.mapping is None:
+            return df.withColumn(out, fast)
+        m = broadcast_if_small(self.mapping.select(F.col("_sp").alias("_lk_sp"),
+                                                   F.col("_loose_key").alias("_lk_key")), ["_lk_sp", "_lk_key"])
+        j = df.join(m, c == F.col("_lk_sp"), "left")
+        return j.select(*[df[x] for x in df.columns if x != out], F.coalesce(fast, F.col("_lk_key")).alias(out))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tagwatch.config import AuditSettings
 from tagwatch.functions.jsonfmt import json_array, json_object, sample_timestamp
-from tagwatch.functions.text import loose
+from tagwatch.functions.text import LooseKeys
 from tagwatch.operators.rules import Rule, RowRule, UniqueRule, default_rules
 
 VERDICT_COLUMNS = ["check_name", "severity", "threshold_violations", "violations", "status"]
@@ -31,20 +31,29 @@ def _status(violations: Column, threshold: Column) -> Column:
     return F.when(violations <= threshold, F.lit("PASS")).otherwise(F.lit("FAIL"))
 
 
-def duplicate_groups(ev: DataFrame, column: str = "event_id", collation: str = "UNICODE_CI_AI") -> DataFrame:
-    """Loosely equal non-null keys occurring more than once: ``(column, count, min_id)``.
+def duplicate_groups(ev: DataFrame, column: str = "event_id", collation: str = "UNICODE_CI_AI",
+                     keys: LooseKeys | None = None) -> DataFrame:
+    """Loosely equal non-null keys occurring more than once: ``(_key, column, count, min_id)``.
 
     ``column`` holds the group's smallest spelling in code-point order and
-    ``min_id`` its lowest ``id`` (the original row). Partial aggregation
-    collapses hot keys inside each task before the shuffle.
+    ``min_id`` its lowest ``id`` (the original row); ``_key`` is the group's
+    byte key (see ``LooseKeys``), so this is a hash aggregate whose partial
+    step collapses hot keys inside each task before the shuffle.
     """
-    return (ev.where(F.col(column).isNotNull())
-            .groupBy(loose(column, collation).alias("_key"))
+    keys = keys or LooseKeys(ev, column, collation)
+    rows = keys.add(ev.where(F.col(column).isNotNull()).select("id", column), "_key")
+    return (rows.groupBy("_key")
             .agg(F.min(F.col(column)).alias(column), F.count(F.lit(1)).alias("count"),
                  F.min("id").alias("min_id"))
             .where(F.col("count") > 1))
 
 
+def _groups_for(ev: DataFrame, rules: Sequence[Rule], groups: dict | None) -> dict:
+    if groups is not None:
+        return groups
+    return {i: duplicate_groups(ev, r.column, r.collation) for i, r in _unique_rules(rules)}
+
+
 def _row_rules(rules: Sequence[Rule]) -> list[tuple[int, RowRule]]:
     return [(i, r) for i, r in enumerate(rules, start=1) if isinstance(r, RowRule)]
 
@@ -53,13 +62,14 @@ def _unique_rules(rules: Sequence[Rule]) -> list[tuple[int, UniqueRule]]:
     return [(i, r) for i, r in enumerate(rules, start=1) if isinstance(r, UniqueRule)]
 
 
-def violation_counts(ev: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def violation_counts(ev: DataFrame, rules: Sequence[Rule], groups: dict | None = None) -> DataFrame:
     """``(position, check_name, severity, threshold_violations, violations)``, one row per rule."""
     rows = _row_rules(rules)
     uniq = _unique_rules(rules)
+    groups = _groups_for(ev, rules, groups)
     counts = ev.agg(*[F.count_if(r.flag).alias(f"_v{i}") for i, r in rows]) if rows else None
     for i, r in uniq:
-        dup = duplicate_groups(ev, r.column, r.collation).agg(
+        dup = groups[i].agg(
             F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("long").alias(f"_v{i}"))
         counts = dup if counts is None else counts.crossJoin(dup)
     entries = [F.struct(F.lit(i).alias("position"), F.lit(r.name).alias("check_name"),
@@ -70,9 +80,9 @@ def violation_counts(ev: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return counts.select(F.inline(F.array(*entries)))
 
 
-def verdicts(ev: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def verdicts(ev: DataFrame, rules: Sequence[Rule], groups: dict | None = None) -> DataFrame:
     """PASS or FAIL per rule: one row per rule, zeros included."""
-    v = violation_counts(ev, rules)
+    v = violation_counts(ev, rules, groups)
     return v.select("position", "check_name", "severity", "threshold_violations", "violations",
                     _status(F.col("violations"), F.col("threshold_violations")).alias("status"))
 
@@ -103,8 +113,8 @@ def _row_samples(ev: DataFrame, rules: Sequence[tuple[int, RowRule]], k: int) ->
             .select("position", json_array(F.transform("objs", lambda o: o["obj"])).alias("sample_json")))
 
 
-def _unique_samples(ev: DataFrame, i: int, r: UniqueRule, k: int) -> DataFrame:
-    top = (duplicate_groups(ev, r.column, r.collation)
+def _unique_samples(groups: DataFrame, i: int, r: UniqueRule, k: int) -> DataFrame:
+    top = (groups
            .orderBy(F.col("count").desc(), F.col(r.column).asc()).limit(k))
     objs = F.sort_array(F.collect_list(F.struct(
         (-F.col("count")).alias("neg"), F.col(r.column).alias("key"),
@@ -115,7 +125,7 @@ def _unique_samples(ev: DataFrame, i: int, r: UniqueRule, k: int) -> DataFrame:
                     json_array(F.transform("objs", lambda o: o["obj"])).alias("sample_json")))
 
 
-def samples(ev: DataFrame, rules: Sequence[Rule], k: int = 5) -> DataFrame:
+def samples(ev: DataFrame, rules: Sequence[Rule], k: int = 5, groups: dict | None = None) -> DataFrame:
     """``(position, check_name, sample_json)`` for each rule with at least one offender.
 
     Row rules keep their ``k`` offenders with the highest ``id`` (or latest
@@ -123,11 +133,12 @@ def samples(ev: DataFrame, rules: Sequence[Rule], k: int = 5) -> DataFrame:
     most repeated keys, ties by key in code-point order.
     """
     parts = []
+    groups = _groups_for(ev, rules, groups)
     rs = _row_samples(ev, _row_rules(rules), k)
     if rs is not None:
         parts.append(rs)
     for i, r in _unique_rules(rules):
-        parts.append(_unique_samples(ev, i, r, k))
+        parts.append(_unique_samples(groups[i], i, r, k))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -141,8 +152,9 @@ def check_results(ev: DataFrame, rules: Sequence[Rule], k: int = 5) -> DataFrame
 
     ``sample_json`` is null when a check has no violations.
     """
-    v = verdicts(ev, rules)
-    s = samples(ev, rules, k).select("position", "sample_json")
+    groups = _groups_for(ev, rules, None)
+    v = verdicts(ev, rules, groups)
+    s = samples(ev, rules, k, groups).select("position", "sample_json")
     return (v.join(s, "position", "left")
             .select("position", "check_name", "severity", "threshold_violations", "violations",
                     "status", F.when(F.col("violations") > 0, F.col("sample_json")).alias("sample_json")))
@@ -189,10 +201,10 @@ def event_violations(ev: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 def _surplus_rows(ev: DataFrame, r: UniqueRule, extra: Sequence[str] = ()) -> DataFrame:
     """Rows of repeated keys other than the lowest ``id``, with ``original_id``."""
-    groups = duplicate_groups(ev, r.column, r.collation).select(
+    keys = LooseKeys(ev, r.column, r.collation)
+    groups = duplicate_groups(ev, r.column, r.collation, keys).select(
         F.col("_key").alias("_gkey"), F.col("min_id").alias("original_id"))
-    rows = ev.where(F.col(r.column).isNotNull()).select(
-        "id", *extra, loose(r.column, r.collation).alias("_rkey"))
+    rows = keys.add(ev.where(F.col(r.column).isNotNull()).select("id", r.column, *extra), "_rkey")
     return (rows.join(groups, rows["_rkey"] == groups["_gkey"])
             .where(F.col("id") > F.col("original_id"))
             .select("id", *extra, "original_id"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tagwatch.config import PURCHASE, AuditSettings
 from tagwatch.functions.joins import broadcast_if_small, materialize
 from tagwatch.functions.numeric import percent
-from tagwatch.functions.text import loose, loose_eq, spelling_map
+from tagwatch.functions.text import LooseKeys, loose_eq, spelling_map
 from tagwatch.operators.checks import duplicate_groups
 from tagwatch.operators.labels import LABEL, attach_canonical, label_column, label_map
 from tagwatch.operators.rules import Rule, RowRule, UniqueRule
@@ -34,13 +34,14 @@ def flag_events(ev: DataFrame, rules: Sequence[Rule], keep: Sequence[str] = ("id
     Uniqueness rules flag every row of a repeated key except the lowest ``id``.
     """
     keep = list(dict.fromkeys(["id", *keep]))
-    cols = [F.col(c) for c in keep]
-    row_flags = [r.flag.alias(_flag_name(i)) for i, r in enumerate(rules, start=1) if isinstance(r, RowRule)]
     uniq = [(i, r) for i, r in enumerate(rules, start=1) if isinstance(r, UniqueRule)]
-    extra_keys = [loose(r.column, r.collation).alias(f"_k{i}") for i, r in uniq]
-    out = ev.select(*cols, *row_flags, *extra_keys)
+    key_cols = [r.column for _, r in uniq if r.column not in keep]
+    row_flags = [r.flag.alias(_flag_name(i)) for i, r in enumerate(rules, start=1) if isinstance(r, RowRule)]
+    out = ev.select(*[F.col(c) for c in keep + key_cols], *row_flags)
     for i, r in uniq:
-        groups = materialize(duplicate_groups(ev, r.column, r.collation)
+        keys = LooseKeys(ev, r.column, r.collation)
+        out = keys.add(out, f"_k{i}")
+        groups = materialize(duplicate_groups(ev, r.column, r.collation, keys)
                              .select(F.col("_key").alias(f"_g{i}"), F.col("min_id").alias(f"_m{i}")))
         groups = broadcast_if_small(groups, [f"_g{i}"])
         out = (out.join(groups, out[f"_k{i}"] == groups[f"_g{i}"], "left")
@@ -72,10 +73,11 @@ def failures(ev: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 def deduplicate(ev: DataFrame, column: str = "event_id", collation: str = "UNICODE_CI_AI") -> DataFrame:
     """Rows with a null key, and for each loosely grouped key only its lowest ``id``; columns unchanged."""
-    groups = materialize(duplicate_groups(ev, column, collation)
+    keys = LooseKeys(ev, column, collation)
+    groups = materialize(duplicate_groups(ev, column, collation, keys)
                          .select(F.col("_key").alias("_g"), F.col("min_id").alias("_m")))
     groups = broadcast_if_small(groups, ["_g"])
-    keyed = ev.withColumn("_k", loose(column, collation))
+    keyed = keys.add(ev, "_k")
     return (keyed.join(groups, keyed["_k"] == groups["_g"], "left")
             .where(F.col("_m").isNull() | (F.col("id") <= F.col("_m")))
             .select(*ev.columns))

@@ -20,8 +20,24 @@ def table_location(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the session's cores when the scan yields fewer splits than cores.
+
+    Spark reads a Parquet row group in one task, so a table stored as a few
+    large row groups would otherwise be processed by a few tasks. A large table
+    has far more splits than cores, and then nothing changes.
+    """
+    spark = df.sparkSession
+    try:
+        splits = df.rdd.getNumPartitions()
+        cores = spark.sparkContext.defaultParallelism
+    except Exception:
+        return df
+    return df.repartition(cores) if splits < cores else df
+
+
 def read_parquet(spark: SparkSession, path: str, schema) -> DataFrame:
-    return spark.read.schema(schema).parquet(path)
+    return spread(spark.read.schema(schema).parquet(path))
 
 
 def read_events(spark: SparkSession, folder: str) -> DataFrame:
