@@ -10,11 +10,19 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage into the session's checkpoint folder."""
+    """Compute ``df`` once and cut its lineage into the session's checkpoint folder.
+
+    The rows are kept in memory while the checkpoint is written, so they are
+    computed once rather than once for counting and again for writing.
+    """
     from tagwatch.session import store_root
 
     store_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    df = df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
 
 
 def broadcast_if_small(small: DataFrame, text_columns: list[str],

@@ -18,6 +18,12 @@ from pyspark.sql import functions as F
 from tagwatch.config import BINARY_COLLATION
 
 
+# Printable ASCII text. For such strings, loose equality is exactly equality
+# after ASCII lower-casing (every printable ASCII character has its own primary
+# weight apart from letter case); tests verify this against Spark's collator.
+ASCII_TEXT = r"^[ -~]*$"
+
+
 def is_binary(collation: str) -> bool:
     return collation.upper() == BINARY_COLLATION
 
@@ -28,14 +34,26 @@ def loose(c: Column | str, collation: str) -> Column:
     return c if is_binary(collation) else F.collate(c, collation)
 
 
-def _exact_first(exact: Column, collated: Column) -> Column:
-    """``exact`` when it holds, else ``collated``.
+def _is_ascii_text(c: Column) -> Column:
+    return c.rlike(ASCII_TEXT)
+
 
-    Byte equality implies loose equality, so testing the cheap byte comparison
-    first gives the same answer while the collator only runs on the few values
-    that are spelled differently.
+def _tiered(exact: Column, ascii_test: Column, collated: Column, c: Column) -> Column:
+    """Exact bytes first, then printable-ASCII folding, then the collator.
+
+    Byte equality implies loose equality, and for printable-ASCII text loose
+    equality is equality after lower-casing (see ``ASCII_TEXT``), so the
+    collator only runs on text with other characters. Null stays null.
     """
-    return F.when(exact, F.lit(True)).otherwise(collated)
+    return (F.when(exact, F.lit(True))
+            .when(_is_ascii_text(c), ascii_test)
+            .otherwise(collated))
+
+
+def _ascii_values(values) -> bool:
+    import re
+
+    return all(re.fullmatch(r"[ -~]*", v) for v in values)
 
 
 def loose_in(c: Column | str, values: Iterable[str], collation: str) -> Column:
@@ -44,28 +62,33 @@ def loose_in(c: Column | str, values: Iterable[str], collation: str) -> Column:
     values = list(values)
     if is_binary(collation):
         return c.isin(values)
-    return _exact_first(c.isin(values), loose(c, collation).isin(values))
+    collated = loose(c, collation).isin(values)
+    if not _ascii_values(values):
+        return F.when(c.isin(values), F.lit(True)).otherwise(collated)
+    return _tiered(c.isin(values), F.lower(c).isin([v.lower() for v in values]), collated, c)
 
 
 def loose_eq(c: Column | str, value: str, collation: str) -> Column:
-    c = F.col(c) if isinstance(c, str) else c
-    if is_binary(collation):
-        return c == F.lit(value)
-    return _exact_first(c == F.lit(value), loose(c, collation) == F.lit(value))
+    return loose_in(c, [value], collation)
 
 
 def loose_startswith_any(c: Column | str, prefixes: Iterable[str], collation: str) -> Column:
     """True when the text begins loosely with one of the prefixes; null when the text is null."""
     c = F.col(c) if isinstance(c, str) else c
-    exact = collated = None
+    prefixes = list(prefixes)
+    exact = folded = collated = None
     for p in prefixes:
         e = c.startswith(F.lit(p))
+        f = F.lower(c).startswith(F.lit(p.lower()))
         t = loose(c, collation).startswith(F.lit(p))
         exact = e if exact is None else (exact | e)
+        folded = f if folded is None else (folded | f)
         collated = t if collated is None else (collated | t)
     if is_binary(collation):
         return exact
-    return _exact_first(exact, collated)
+    if not _ascii_values(prefixes):
+        return F.when(exact, F.lit(True)).otherwise(collated)
+    return _tiered(exact, folded, collated, c)
 
 
 def plain(c: Column) -> Column:
@@ -111,11 +134,6 @@ def canonicalize(df: DataFrame, column: str, collation: str, out: str | None = N
     return joined.select(*exprs)
 
 
-# Printable ASCII text. For such strings, loose equality is exactly equality
-# after ASCII lower-casing (every printable ASCII character has its own primary
-# weight apart from letter case); tests verify this against Spark's collator.
-ASCII_TEXT = r"^[ -~]*$"
-
 
 class LooseKeys:
     """Byte keys for loose equality: equal keys exactly when the texts are loosely equal.
@@ -136,9 +154,10 @@ class LooseKeys:
         if is_binary(collation):
             return
         c = F.col(column)
-        odd = materialize(universe.where(c.isNotNull() & ~c.rlike(ASCII_TEXT)).select(c.alias("_sp")).distinct())
-        if odd.limit(1).count() == 0:
+        odd_rows = universe.where(c.isNotNull() & ~c.rlike(ASCII_TEXT)).select(c.alias("_sp"))
+        if odd_rows.limit(1).count() == 0:
             return
+        odd = materialize(odd_rows.distinct())
         groups = materialize(odd.groupBy(F.collate(F.col("_sp"), collation).alias("_g"))
                              .agg(F.min("_sp").alias("_canon")))
         ascii_values = universe.where(c.rlike(ASCII_TEXT)).select(c.alias("_a"))

@@ -28,6 +28,8 @@ def spread(df: DataFrame) -> DataFrame:
     has far more splits than cores, and then nothing changes.
     """
     spark = df.sparkSession
+    if spark.conf.get("tagwatch.spreadSmallScans", "true") != "true":
+        return df
     try:
         splits = df.rdd.getNumPartitions()
         cores = spark.sparkContext.defaultParallelism
