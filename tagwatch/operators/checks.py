@@ -69,8 +69,9 @@ def violation_counts(ev: DataFrame, rules: Sequence[Rule], groups: dict | None =
     groups = _groups_for(ev, rules, groups)
     counts = ev.agg(*[F.count_if(r.flag).alias(f"_v{i}") for i, r in rows]) if rows else None
     for i, r in uniq:
-        dup = groups[i].agg(
-            F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("long").alias(f"_v{i}"))
+        # Reads the same group columns as the sample branch, so both share one shuffle.
+        surplus = F.when(F.col(r.column).isNotNull(), F.col("count") - 1)
+        dup = groups[i].agg(F.coalesce(F.sum(surplus), F.lit(0)).cast("long").alias(f"_v{i}"))
         counts = dup if counts is None else counts.crossJoin(dup)
     entries = [F.struct(F.lit(i).alias("position"), F.lit(r.name).alias("check_name"),
                         F.lit(r.severity).alias("severity"),
