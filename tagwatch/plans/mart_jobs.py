@@ -91,7 +91,12 @@ def channel_mart_by_day(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
     """The mart per event date, written partitioned by date and read back."""
     ctx = JobContext.open(spark, data_dir, as_of, work=work, name="mart-day")
     snap = SnapshotTable(spark, ctx.path("mart_by_day"))
-    snap.publish(conv.channel_summary_by_day(ctx.events(), ctx.settings), partition_by=("event_date",))
+    # One task per date writes that date's rows, so each date folder gets one file. The
+    # explicit count keeps adaptive execution from merging the small result into a
+    # single task that would create every date folder in turn.
+    by_day = conv.channel_summary_by_day(ctx.events(), ctx.settings)
+    writers = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    snap.publish(by_day.repartition(writers, "event_date"), partition_by=("event_date",))
     out = snap.read()
     return out.select("event_date", *[c for c in out.columns if c != "event_date"])
 
