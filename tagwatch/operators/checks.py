@@ -216,23 +216,34 @@ def surplus_rows(ev: DataFrame, r: UniqueRule, extra: Sequence[str] = ()) -> Dat
     return _surplus_rows(ev, r, extra)
 
 
-def violations_by_day(ev: DataFrame, rules: Sequence[Rule], day: str = "event_date") -> DataFrame:
-    """``(event_date, check_name, violations)`` for each date present and each rule, zeros included.
+def violations_by(ev: DataFrame, rules: Sequence[Rule], keys: Sequence[str]) -> DataFrame:
+    """``(*keys, check_name, violations)`` for each key combination present and each rule, zeros included.
 
-    A surplus duplicate is counted on its own date, not on the original's.
+    Row rules are counted in one grouped aggregate whose partial counts are
+    combined inside each task, so a key holding most rows costs no more than
+    any other. A surplus duplicate is counted under its own key values, not
+    under those of the original row.
     """
+    keys = list(keys)
     rows = _row_rules(rules)
     uniq = _unique_rules(rules)
-    per_day = ev.groupBy(day).agg(F.count(F.lit(1)).alias("_rows"),
-                                  *[F.count_if(r.flag).alias(f"_v{i}") for i, r in rows])
+    per_key = ev.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"),
+                                    *[F.count_if(r.flag).alias(f"_v{i}") for i, r in rows])
     for i, r in uniq:
-        d = (_surplus_rows(ev, r, extra=(day,)).groupBy(day)
-             .agg(F.count(F.lit(1)).alias(f"_v{i}")))
-        per_day = per_day.join(d, day, "left")
+        d = (_surplus_rows(ev, r, extra=keys).groupBy(*keys)
+             .agg(F.count(F.lit(1)).alias(f"_v{i}"))
+             .select(*[F.col(k).alias(f"_k{j}") for j, k in enumerate(keys)], f"_v{i}"))
+        on = [per_key[k].eqNullSafe(d[f"_k{j}"]) for j, k in enumerate(keys)]
+        per_key = per_key.join(d, on, "left").drop(*[f"_k{j}" for j in range(len(keys))])
     entries = [F.struct(F.lit(i).alias("position"), F.lit(r.name).alias("check_name"),
                         F.coalesce(F.col(f"_v{i}"), F.lit(0)).cast("long").alias("violations"))
                for i, r in enumerate(rules, start=1)]
-    return per_day.select(day, F.inline(F.array(*entries))).select(day, "check_name", "violations")
+    return per_key.select(*keys, F.inline(F.array(*entries))).select(*keys, "check_name", "violations")
+
+
+def violations_by_day(ev: DataFrame, rules: Sequence[Rule], day: str = "event_date") -> DataFrame:
+    """``(event_date, check_name, violations)`` for each date present and each rule, zeros included."""
+    return violations_by(ev, rules, [day])
 
 
 def suite(settings: AuditSettings | None = None) -> list[Rule]:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tagwatch.config import DEFAULT_AS_OF, LOOSE_COLLATION
 from tagwatch.operators import checks, impact, reports
+from tagwatch.operators.labels import with_canonical_label
 from tagwatch.operators.rules import UniqueRule, default_rules
 from tagwatch.plans.context import JobContext
 from tagwatch.schema import CHECK_LOG_COLUMNS
@@ -169,6 +170,19 @@ def check_suite_by_day(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF)
     return checks.violations_by_day(ctx.events(), _rules(ctx))
 
 
+def check_suite_by_channel(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The 11 check counts per channel label, zeros included, to find which traffic source sends bad tags.
+
+    Rules still see the raw channel (a missing channel fails its check); the
+    canonical label is only the grouping key. A surplus duplicate is counted
+    under its own channel.
+    """
+    ctx = JobContext.open(spark, data_dir, as_of, name="by-channel")
+    labelled = with_canonical_label(ctx.events(), ctx.settings.collation, out="_channel")
+    counts = checks.violations_by(labelled, _rules(ctx), ["_channel"])
+    return counts.select(F.col("_channel").alias("source_medium"), "check_name", "violations")
+
+
 def quality_overview(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Total events, bad events and percentage bad."""
     ctx = JobContext.open(spark, data_dir, as_of, name="overview")

@@ -141,6 +141,16 @@ SELECT d.event_date, c.check_name, CAST((SELECT count(*) FROM f WHERE f.event_da
   CASE c.pos {" ".join(f"WHEN {p} THEN f{p}" for p, *_ in CHECK_ORDER)} END) AS BIGINT) AS violations
 FROM d CROSS JOIN c"""
 
+CHECK_SUITE_BY_CHANNEL = f"""WITH f AS (SELECT x.*, l.label FROM {_flagged(EV)} x
+  JOIN (SELECT lab_raw, min(lab_raw) OVER (PARTITION BY {L('lab_raw')}) AS label
+        FROM (SELECT DISTINCT coalesce(source_medium, '(null)') AS lab_raw FROM web_events)) l
+  ON coalesce(x.source_medium, '(null)') = l.lab_raw),
+d AS (SELECT DISTINCT label FROM f),
+c AS (SELECT * FROM (VALUES {", ".join(f"({p}, '{n}')" for p, n, _ in CHECK_ORDER)}) t(pos, check_name))
+SELECT d.label AS source_medium, c.check_name, CAST((SELECT count(*) FROM f WHERE f.label = d.label AND
+  CASE c.pos {" ".join(f"WHEN {p} THEN f{p}" for p, *_ in CHECK_ORDER)} END) AS BIGINT) AS violations
+FROM d CROSS JOIN c"""
+
 CHANNEL_LABEL = """SELECT id, coalesce(source_medium, '(null)') AS source_medium_label, event_id, event_ts,
   event_name, session_id, page_location, transaction_id, value, currency, items FROM web_events"""
 
@@ -399,6 +409,7 @@ REFERENCE = {
     "calendar": CALENDAR,
     "quality_by_day": QUALITY_BY_DAY,
     "quality_by_channel": QUALITY_BY_CHANNEL,
+    "check_suite_by_channel": CHECK_SUITE_BY_CHANNEL,
     "quality_by_day_channel": QUALITY_BY_DAY_CHANNEL,
     "financial_impact": FINANCIAL_IMPACT,
     "events_conform": EVENTS_CONFORM,

@@ -19,6 +19,7 @@ JOBS = {
     "event_failures": audit_jobs.event_failures,
     "events_dedup": audit_jobs.events_dedup,
     "check_suite_by_day": audit_jobs.check_suite_by_day,
+    "check_suite_by_channel": audit_jobs.check_suite_by_channel,
     "channel_label": mart_jobs.channel_label,
     "quality_gate": mart_jobs.quality_gate,
     "channel_record_counts": mart_jobs.channel_record_counts,
