@@ -187,3 +187,43 @@ def population_labels(ev: DataFrame, settings: AuditSettings) -> tuple[DataFrame
     p = with_canonical_label(ev.select("source_medium", is_quality(s).alias("q")), s.collation,
                              mapping=mapping, out=LABEL)
     return (p.where("q").select(LABEL).distinct(), p.select(LABEL).distinct())
+
+
+def session_funnel(ev: DataFrame, settings: AuditSettings) -> DataFrame:
+    """Sessions reaching each tag step per channel label, on gated rows and on all rows.
+
+    Columns: ``population``, ``source_medium``, ``sessions`` and one
+    ``<step>_sessions`` count per accepted event name, in the settings' order.
+    A step counts when the session has any row of it; the order in which
+    steps happened is not imposed, so a purchase without a recorded cart is
+    still a purchase. ``sessions`` is the number of sessions of the label
+    with at least one row in the population; the quality row of a label is
+    left out when it has no gated session. Rows without a session are left
+    out. Like the mart, this is one aggregate by (label, session), whose
+    partial counts absorb hot sessions, and a small roll-up to labels.
+    """
+    s = settings
+    steps = list(s.valid_event_names)
+    mapping = None if s.collation.upper() == "UTF8_BINARY" else label_map(ev, s.collation)
+    flagged = ev.select("source_medium", "session_id", is_quality(s).alias("q"),
+                        *[_flag(loose_eq("event_name", name, s.collation)).alias(f"_s{i}")
+                          for i, name in enumerate(steps)])
+    labelled = with_canonical_label(flagged, s.collation, mapping=mapping, out="label") \
+        .where(F.col("session_id").isNotNull())
+    sessions = labelled.groupBy("label", "session_id").agg(
+        F.bool_or("q").alias("any_q"),
+        *[F.bool_or(f"_s{i}").alias(f"_a{i}") for i in range(len(steps))],
+        *[F.bool_or(F.col("q") & F.col(f"_s{i}")).alias(f"_q{i}") for i in range(len(steps))])
+    per_label = sessions.groupBy("label").agg(
+        F.count(F.lit(1)).alias("_all"), F.count_if("any_q").alias("_quality"),
+        *[F.count_if(f"_a{i}").alias(f"_a{i}") for i in range(len(steps))],
+        *[F.count_if(f"_q{i}").alias(f"_q{i}") for i in range(len(steps))])
+
+    def population(name: str, total: str, prefix: str) -> Column:
+        return F.struct(F.lit(name).alias("population"), F.col(total).alias("sessions"),
+                        *[F.col(f"{prefix}{i}").alias(f"{step}_sessions") for i, step in enumerate(steps)])
+
+    rows = F.filter(F.array(F.when(F.col("_quality") > 0, population("quality", "_quality", "_q")),
+                            population("all", "_all", "_a")), lambda x: x.isNotNull())
+    return per_label.select(F.col("label").alias(LABEL), F.explode(rows).alias("p")).select(
+        "p.population", LABEL, "p.sessions", *[f"p.{step}_sessions" for step in steps])

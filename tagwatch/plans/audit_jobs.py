@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagwatch.config import DEFAULT_AS_OF, LOOSE_COLLATION
-from tagwatch.operators import checks, impact, reports
+from tagwatch.operators import arrival, checks, impact, reports
 from tagwatch.operators.labels import with_canonical_label
 from tagwatch.operators.rules import UniqueRule, default_rules
 from tagwatch.plans.context import JobContext
@@ -183,6 +183,12 @@ def check_suite_by_channel(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_
     return counts.select(F.col("_channel").alias("source_medium"), "check_name", "violations")
 
 
+def ingestion_delay_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per event date and delay class (ingestion time minus device time), zeros included."""
+    ctx = JobContext.open(spark, data_dir, name="delay")
+    return arrival.delay_profile(ctx.events())
+
+
 def quality_overview(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Total events, bad events and percentage bad."""
     ctx = JobContext.open(spark, data_dir, as_of, name="overview")

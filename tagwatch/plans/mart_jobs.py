@@ -43,6 +43,12 @@ def session_flags(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> Da
     return conv.session_flags(ctx.events(), ctx.settings)
 
 
+def session_funnel_by_channel(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Sessions reaching page view, cart, checkout and purchase per channel, on gated and on all rows."""
+    ctx = JobContext.open(spark, data_dir, as_of, name="funnel")
+    return conv.session_funnel(ctx.events(), ctx.settings)
+
+
 def conversion_quality(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Sessions, purchasing sessions and conversion per channel on gated rows."""
     ctx = JobContext.open(spark, data_dir, as_of, name="conv-q")

@@ -307,6 +307,35 @@ FROM f GROUP BY ALL"""
 QUALITY_BY_CHANNEL = _quality_by("label AS source_medium")
 QUALITY_BY_DAY_CHANNEL = _quality_by("event_date, label AS source_medium")
 
+_STEPS = ("page_view", "add_to_cart", "begin_checkout", "purchase")
+_STEP_FLAGS = ", ".join(f"coalesce({L('event_name')} = '{n}', false) AS s{i}" for i, n in enumerate(_STEPS))
+
+
+def _funnel_rows(population: str, total: str, prefix: str) -> str:
+    steps = ", ".join(f"CAST({prefix}{i} AS BIGINT) AS {n}_sessions" for i, n in enumerate(_STEPS))
+    return f"SELECT '{population}' AS population, label AS source_medium, CAST({total} AS BIGINT) AS sessions, {steps} FROM c"
+
+
+SESSION_FUNNEL_BY_CHANNEL = f"""WITH e AS (SELECT x.*, {_STEP_FLAGS} FROM {_labelled()} x WHERE session_id IS NOT NULL),
+s AS (SELECT label, session_id, bool_or(q) AS any_q,
+  {", ".join(f"bool_or(s{i}) AS a{i}, bool_or(q AND s{i}) AS q{i}" for i in range(len(_STEPS)))}
+  FROM e GROUP BY label, session_id),
+c AS (SELECT label, count(*) AS n_all, count(*) FILTER (WHERE any_q) AS n_q,
+  {", ".join(f"count(*) FILTER (WHERE a{i}) AS a{i}, count(*) FILTER (WHERE q{i}) AS q{i}" for i in range(len(_STEPS)))}
+  FROM s GROUP BY label)
+{_funnel_rows("quality", "n_q", "q")} WHERE n_q > 0
+UNION ALL {_funnel_rows("all", "n_all", "a")}"""
+
+INGESTION_DELAY_BY_DAY = """WITH d AS (SELECT event_date, epoch_us(ingested_at) - epoch_us(event_ts) AS us FROM web_events),
+c AS (SELECT * FROM (VALUES ('early', NULL, 0), ('under_1m', 0, 60), ('1m_to_1h', 60, 3600),
+  ('1h_to_1d', 3600, 86400), ('1d_to_7d', 86400, 604800), ('over_7d', 604800, NULL)) t(delay_class, lo, hi))
+SELECT dd.event_date, c.delay_class, CAST(c.lo AS BIGINT) AS lower_seconds, CAST(c.hi AS BIGINT) AS upper_seconds,
+  CAST(count(d.us) AS BIGINT) AS events
+FROM (SELECT DISTINCT event_date FROM web_events) dd CROSS JOIN c
+LEFT JOIN d ON d.event_date = dd.event_date AND (c.lo IS NULL OR d.us >= CAST(c.lo AS BIGINT) * 1000000)
+  AND (c.hi IS NULL OR d.us < CAST(c.hi AS BIGINT) * 1000000)
+GROUP BY dd.event_date, c.delay_class, c.lo, c.hi"""
+
 FINANCIAL_IMPACT = f"""WITH f AS (SELECT * FROM {_flagged(EV)} WHERE {PURCHASE}),
 cur AS (SELECT c, min(c) OVER (PARTITION BY {L('c')}) AS g FROM (SELECT DISTINCT currency AS c FROM f WHERE currency IS NOT NULL)),
 p AS (SELECT f.*, cur.g, coalesce(value > 0 AND value <= 1000000, false) AS ok FROM f LEFT JOIN cur ON f.currency = cur.c)
@@ -410,6 +439,8 @@ REFERENCE = {
     "quality_by_day": QUALITY_BY_DAY,
     "quality_by_channel": QUALITY_BY_CHANNEL,
     "check_suite_by_channel": CHECK_SUITE_BY_CHANNEL,
+    "session_funnel_by_channel": SESSION_FUNNEL_BY_CHANNEL,
+    "ingestion_delay_by_day": INGESTION_DELAY_BY_DAY,
     "quality_by_day_channel": QUALITY_BY_DAY_CHANNEL,
     "financial_impact": FINANCIAL_IMPACT,
     "events_conform": EVENTS_CONFORM,

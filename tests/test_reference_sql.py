@@ -20,6 +20,8 @@ JOBS = {
     "events_dedup": audit_jobs.events_dedup,
     "check_suite_by_day": audit_jobs.check_suite_by_day,
     "check_suite_by_channel": audit_jobs.check_suite_by_channel,
+    "session_funnel_by_channel": mart_jobs.session_funnel_by_channel,
+    "ingestion_delay_by_day": audit_jobs.ingestion_delay_by_day,
     "channel_label": mart_jobs.channel_label,
     "quality_gate": mart_jobs.quality_gate,
     "channel_record_counts": mart_jobs.channel_record_counts,
