@@ -97,12 +97,14 @@ def channel_mart_by_day(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
     """The mart per event date, written partitioned by date and read back."""
     ctx = JobContext.open(spark, data_dir, as_of, work=work, name="mart-day")
     snap = SnapshotTable(spark, ctx.path("mart_by_day"))
-    # One task per date writes that date's rows, so each date folder gets one file. The
-    # explicit count keeps adaptive execution from merging the small result into a
-    # single task that would create every date folder in turn.
+    # Each writer task takes a contiguous range of dates, so every date folder gets one
+    # file and the folders are created in parallel. A hash repartition on the date would
+    # be absorbed into the per-date window's own exchange, which adaptive execution then
+    # merges into a single task that creates every date folder in turn; a range
+    # repartition is a shuffle of its own with the requested number of tasks.
     by_day = conv.channel_summary_by_day(ctx.events(), ctx.settings)
     writers = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    snap.publish(by_day.repartition(writers, "event_date"), partition_by=("event_date",))
+    snap.publish(by_day.repartitionByRange(writers, "event_date"), partition_by=("event_date",))
     out = snap.read()
     return out.select("event_date", *[c for c in out.columns if c != "event_date"])
 

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import glob
+import os
+
 from tagwatch.config import AuditSettings
 from tagwatch.operators import checks, conversion
 from tagwatch.operators.rules import default_rules
+from tagwatch.plans import mart_jobs
 from tagwatch.sources.tables import read_events
 
 
@@ -48,3 +52,12 @@ def test_top_k_is_limited_before_the_shuffle(spark, sf_small):
     ev = read_events(spark, sf_small)
     plan = _plan(checks.samples(ev, default_rules(AuditSettings.of())))
     assert "WindowGroupLimit" in plan
+
+
+def test_per_day_mart_writes_one_file_per_date_from_parallel_tasks(spark, sf_mid, work_dir):
+    out = mart_jobs.channel_mart_by_day(spark, sf_mid, work=work_dir)
+    dates = out.select("event_date").distinct().count()
+    folders = glob.glob(os.path.join(work_dir, "mart_by_day", "v=*", "event_date=*"))
+    assert len(folders) == dates
+    for f in folders:
+        assert len(glob.glob(os.path.join(f, "*.parquet"))) == 1, f
