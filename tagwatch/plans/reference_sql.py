@@ -336,6 +336,18 @@ LEFT JOIN d ON d.event_date = dd.event_date AND (c.lo IS NULL OR d.us >= CAST(c.
   AND (c.hi IS NULL OR d.us < CAST(c.hi AS BIGINT) * 1000000)
 GROUP BY dd.event_date, c.delay_class, c.lo, c.hi"""
 
+# Final contents of the streaming jobs' tables once every row has arrived.
+STREAM_CHECK_VERDICTS = CHECK_VERDICTS
+
+STREAM_QUALITY_BY_DAY = f"SELECT * FROM ({QUALITY_BY_DAY}) WHERE total_events > 0"
+
+STREAM_DUPLICATE_ALERTS = f"""SELECT s.id, s.event_id, g.min_id AS original_id
+FROM web_events s JOIN ({_dup_groups(EV)}) g ON {L('s.event_id')} = g.k WHERE s.id > g.min_id"""
+
+STREAM_FUTURE_ALERTS = """SELECT id, event_id, event_ts, ingested_at,
+  CAST(floor((epoch_us(event_ts) - epoch_us(ingested_at)) / 1000000) AS BIGINT) AS ahead_seconds
+FROM web_events WHERE event_ts > ingested_at + INTERVAL 24 HOUR"""
+
 FINANCIAL_IMPACT = f"""WITH f AS (SELECT * FROM {_flagged(EV)} WHERE {PURCHASE}),
 cur AS (SELECT c, min(c) OVER (PARTITION BY {L('c')}) AS g FROM (SELECT DISTINCT currency AS c FROM f WHERE currency IS NOT NULL)),
 p AS (SELECT f.*, cur.g, coalesce(value > 0 AND value <= 1000000, false) AS ok FROM f LEFT JOIN cur ON f.currency = cur.c)
@@ -441,6 +453,10 @@ REFERENCE = {
     "check_suite_by_channel": CHECK_SUITE_BY_CHANNEL,
     "session_funnel_by_channel": SESSION_FUNNEL_BY_CHANNEL,
     "ingestion_delay_by_day": INGESTION_DELAY_BY_DAY,
+    "stream_check_verdicts": STREAM_CHECK_VERDICTS,
+    "stream_quality_by_day": STREAM_QUALITY_BY_DAY,
+    "stream_duplicate_alerts": STREAM_DUPLICATE_ALERTS,
+    "stream_future_alerts": STREAM_FUTURE_ALERTS,
     "quality_by_day_channel": QUALITY_BY_DAY_CHANNEL,
     "financial_impact": FINANCIAL_IMPACT,
     "events_conform": EVENTS_CONFORM,
