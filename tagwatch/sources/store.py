@@ -9,7 +9,9 @@ consistent view:
 * ``SnapshotTable``: every refresh writes a new version folder. Spark writes a
   ``_SUCCESS`` marker only after the whole job has committed, and readers pick
   the newest version that has one, so a reader never sees a half-written
-  snapshot. Old versions are kept; retention is left to the operator.
+  snapshot. A table may remove versions it published itself earlier in the
+  same run (``retire_own``); any other version is kept, and retention of
+  those is left to the operator.
 """
 
 from __future__ import annotations
@@ -84,6 +86,7 @@ class SnapshotTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._published: list[str] = []
 
     def versions(self) -> list[str]:
         done = []
@@ -108,8 +111,19 @@ class SnapshotTable:
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.parquet(version)
+        self._published.append(version)
         return version
 
+    def retire_own(self, keep: int = 2) -> None:
+        """Delete versions this object published in this run, except its newest ``keep``.
+
+        Versions written by anyone else or in earlier runs are never touched.
+        Keeping more than one lets a reader that opened the previous version finish.
+        """
+        while len(self._published) > keep:
+            fs, p = _fs(self.spark, self._published.pop(0))
+            fs.delete(p, True)
+
     def read(self) -> DataFrame:
         cur = self.current_path()
         if cur is None:

@@ -26,7 +26,7 @@ from tagwatch.sources import landing
 from tagwatch.sources.store import SnapshotTable, path_exists
 from tagwatch.sources.tables import read_events
 from tagwatch.streaming.sources import event_stream, landing_stream
-from tagwatch.streaming.state import BatchState
+from tagwatch.streaming.state import BatchState, has_batch, publish_batch
 
 
 def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True):
@@ -77,9 +77,7 @@ def stream_verdicts(spark: SparkSession, source: str, work: str, settings: Audit
         return out.withColumn("status", F.when(F.col("violations") <= F.col("threshold_violations"), "PASS")
                               .otherwise("FAIL")).select(*VERDICT_COLUMNS)
 
-    def handle(batch: DataFrame, batch_id: int):
-        if state.is_done(batch_id):
-            return
+    def update(batch: DataFrame, batch_id: int):
         batch = batch.persist()
         counts = batch.agg(F.count("event_id").alias("c0"),
                            *[F.count_if(r.flag).alias(f"c{i}") for i, r in row_rules])
@@ -100,9 +98,16 @@ def stream_verdicts(spark: SparkSession, source: str, work: str, settings: Audit
               .unionByName(keys_new.select(F.lit("key").alias("kind"), F.lit(None).cast("int").alias("position"),
                                            F.lit(None).cast("long").alias("n"), "spelling")))
         state.commit(st, batch_id)
-        verdict_table.publish(verdicts_of(state.read()), version=f"b{batch_id:012d}")
         batch.unpersist()
 
+    def handle(batch: DataFrame, batch_id: int):
+        # The state and the output are published separately, so a replayed batch
+        # publishes its output if only the state got through last time.
+        if not state.is_done(batch_id):
+            update(batch, batch_id)
+        if not has_batch(verdict_table, batch_id):
+            publish_batch(verdict_table, verdicts_of(state.read()), batch_id)
+
     _run(event_stream(spark, source, max_files), handle, f"{work}/checkpoint", available_now)
     return verdict_table.read()
 
@@ -129,9 +134,7 @@ def stream_daily_quality(spark: SparkSession, source: str, work: str, settings:
     daily = SnapshotTable(spark, f"{work}/quality_by_day")
     collation = settings.collation
 
-    def handle(batch: DataFrame, batch_id: int):
-        if state.is_done(batch_id):
-            return
+    def update(batch: DataFrame, batch_id: int):
         rows = batch.select("id", "event_id", "event_date", row_bad.alias("rb")).persist()
         days = rows.groupBy("event_date").agg(
             F.count(F.lit(1)).alias("total"), F.count_if("rb").alias("row_bad"),
@@ -160,14 +163,23 @@ def stream_daily_quality(spark: SparkSession, source: str, work: str, settings:
                 (F.col(c) if c in df.columns else F.lit(None)).cast(t).alias(c) for c, t in nulls.items()])
 
         state.commit(shape(days, "day").unionByName(shape(groups, "group")), batch_id)
-        st = state.read()
+        rows.unpersist()
+
+    def daily_of(st: DataFrame) -> DataFrame:
         clean_mins = (st.where("kind = 'group' AND NOT min_rb").groupBy(F.col("min_date").alias("event_date"))
                       .agg(F.count(F.lit(1)).alias("_clean_mins")))
         d = st.where("kind = 'day'").join(clean_mins, "event_date", "left")
         bad = (F.col("row_bad") + F.col("clean_keyed") - F.coalesce(F.col("_clean_mins"), F.lit(0))).cast("long")
-        daily.publish(d.select("event_date", F.col("total").alias("total_events"), bad.alias("bad_events"),
-                               percent(bad, F.col("total")).alias("pct_bad")), version=f"b{batch_id:012d}")
-        rows.unpersist()
+        return d.select("event_date", F.col("total").alias("total_events"), bad.alias("bad_events"),
+                        percent(bad, F.col("total")).alias("pct_bad"))
+
+    def handle(batch: DataFrame, batch_id: int):
+        # The state and the output are published separately, so a replayed batch
+        # publishes its output if only the state got through last time.
+        if not state.is_done(batch_id):
+            update(batch, batch_id)
+        if not has_batch(daily, batch_id):
+            publish_batch(daily, daily_of(state.read()), batch_id)
 
     _run(event_stream(spark, source, max_files), handle, f"{work}/checkpoint", available_now)
     return daily.read()
@@ -186,15 +198,20 @@ def stream_mart(spark: SparkSession, source: str, work: str, settings: AuditSett
     state = BatchState(spark, f"{work}/state")
     mart = SnapshotTable(spark, f"{work}/mart_qc_channel_summary")
 
-    def handle(batch: DataFrame, batch_id: int):
-        if state.is_done(batch_id):
-            return
+    def update(batch: DataFrame, batch_id: int):
         new = conv.session_rollup(batch, settings).select(*SESSION_STATE_COLUMNS)
         old = state.read()
         merged = new if old is None else _merge_sessions(old, new, settings.collation)
         state.commit(merged, batch_id)
-        mart.publish(conv.mart_from_channels(conv.channel_rollup(state.read()), settings.as_of)
-                     .select(*MART_COLUMNS), version=f"b{batch_id:012d}")
+
+    def handle(batch: DataFrame, batch_id: int):
+        # The state and the output are published separately, so a replayed batch
+        # publishes its output if only the state got through last time.
+        if not state.is_done(batch_id):
+            update(batch, batch_id)
+        if not has_batch(mart, batch_id):
+            publish_batch(mart, conv.mart_from_channels(conv.channel_rollup(state.read()), settings.as_of)
+                          .select(*MART_COLUMNS), batch_id)
 
     _run(event_stream(spark, source, max_files), handle, f"{work}/checkpoint", available_now)
     return mart.read()
@@ -242,9 +259,7 @@ def stream_duplicates(spark: SparkSession, source: str, work: str, settings: Aud
         return df.select(*[(F.lit(kind) if n == "kind" else (F.col(n) if n in df.columns else F.lit(None)))
                            .cast(t).alias(n) for n, t in cols.items()])
 
-    def handle(batch: DataFrame, batch_id: int):
-        if state.is_done(batch_id):
-            return
+    def update(batch: DataFrame, batch_id: int):
         rows = batch.where(F.col("event_id").isNotNull()).select("id", "event_id").persist()
         batch_groups = (rows.groupBy(loose("event_id", c).alias("_k"))
                         .agg(F.min("event_id").alias("spelling"),
@@ -272,10 +287,17 @@ def stream_duplicates(spark: SparkSession, source: str, work: str, settings: Aud
                   .dropDuplicates(["id"])
                   .select("id", "event_id", F.col("_gs").alias("spelling"), "original_id"))
         state.commit(shape(groups, "group").unionByName(shape(alerts, "alert")), batch_id)
-        alerts_table.publish(state.read().where("kind = 'alert'").select("id", "event_id", "original_id"),
-                             version=f"b{batch_id:012d}")
         rows.unpersist()
 
+    def handle(batch: DataFrame, batch_id: int):
+        # The state and the output are published separately, so a replayed batch
+        # publishes its output if only the state got through last time.
+        if not state.is_done(batch_id):
+            update(batch, batch_id)
+        if not has_batch(alerts_table, batch_id):
+            alerts = state.read().where("kind = 'alert'").select("id", "event_id", "original_id")
+            publish_batch(alerts_table, alerts, batch_id)
+
     _run(event_stream(spark, source, max_files), handle, f"{work}/checkpoint", available_now)
     if not alerts_table.versions():
         return spark.createDataFrame([], "id bigint, event_id string, original_id bigint")

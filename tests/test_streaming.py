@@ -115,3 +115,41 @@ def test_stream_ingest_matches_load(spark, sf_small, work_dir):
     assert got.agg(F.min("id")).first()[0] > top
     assert got.select("id").distinct().count() == got.count()
     assert read_landing(spark, sf_small).count() >= got.count()
+
+
+def _versions(path):
+    return sorted(d for d in os.listdir(path) if d.startswith("v="))
+
+
+def test_stream_keeps_two_own_versions_and_skips_a_broken_attempt(spark, split):
+    root, ev = split
+    s = AuditSettings.of()
+    work = tempfile.mkdtemp(prefix="tagwatch-stream-work-")
+    # A folder left by an attempt whose write failed halfway: no success marker.
+    os.makedirs(os.path.join(work, "state", "v=b000000000000-0badc0de"))
+    got = sj.stream_verdicts(spark, root, work, s, max_files=1)
+    _same(got, checks.verdicts(ev, default_rules(s)).select(*checks.VERDICT_COLUMNS))
+    complete = [v for v in _versions(os.path.join(work, "state"))
+                if os.path.exists(os.path.join(work, "state", v, "_SUCCESS"))]
+    assert len(complete) == 2
+    assert len(_versions(os.path.join(work, "verdicts"))) == 2
+    assert "v=b000000000000-0badc0de" in _versions(os.path.join(work, "state"))
+
+
+def test_replayed_batch_publishes_an_output_that_was_lost(spark, split):
+    root, ev = split
+    s = AuditSettings.of()
+    work = tempfile.mkdtemp(prefix="tagwatch-stream-work-")
+    sj.stream_verdicts(spark, root, work, s, max_files=1)
+    # Simulate a stop after the last batch's state was stored but before its output
+    # and the stream's own commit: drop both, so the batch is replayed.
+    last = _versions(os.path.join(work, "verdicts"))[-1]
+    shutil.rmtree(os.path.join(work, "verdicts", last))
+    commits = os.path.join(work, "checkpoint", "commits")
+    newest = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
+    os.remove(os.path.join(commits, newest))
+    crc = os.path.join(commits, f".{newest}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+    got = sj.stream_verdicts(spark, root, work, s, max_files=1)
+    _same(got, checks.verdicts(ev, default_rules(s)).select(*checks.VERDICT_COLUMNS))
