@@ -204,7 +204,10 @@ def groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id
     nodes = common.store(sets.where("node IS NOT NULL").groupBy("node").agg(
         F.min("id").alias("first"), F.min(F.struct("size", "sketch")).alias("s")).select("node", "first", "s.*"), "join-nodes")
     rows = sets.select("node", F.explode("signatures").alias("signature"))
-    shared = rows.groupBy("signature").agg(F.min("node").alias("pivot"), F.max("node").alias("_last")).where("pivot <> _last")
+    # Each bucket orders its members in its own way, so that buckets of one large group get different pivots.
+    order = F.col("node").bitwiseXOR(F.col("signature"))
+    shared = (rows.groupBy("signature").agg(F.min(order).alias("_least"), F.max(order).alias("_most")).where("_least <> _most")
+              .withColumn("pivot", F.col("_least").bitwiseXOR(F.col("signature"))))
     buckets = common.store(rows.join(shared.select("signature", "pivot"), "signature").distinct(), "join-buckets")
 
     size_ok = f"least(size, size2) * 100 >= greatest(size, size2) * {percent}"
