@@ -47,21 +47,30 @@ def write_archive(pages: DataFrame, path: str) -> None:
 
     Of equal payloads of at least ``SMALLEST_SHARED`` bytes the smallest page id is the
     response and the others revisit it. A null page counts as empty. Rows that repeat a
-    page id are the same page; the one with the smallest digest is archived.
+    page id are the same page; the one with the smallest digest is archived. Rows without a
+    page id are left out: no record could name them.
+
+    Payloads are written where they are read. Only the ids of pages whose payload is stored
+    elsewhere, or that occur twice, are joined to them, so archives with few copies move no payload.
     """
+    pages = pages.where("page_id IS NOT NULL")
     body = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     slim = pages.select("page_id", "url", F.sha2(body, 256).alias("digest"), F.octet_length(body).cast("long").alias("bytes"))
-    slim = common.store(slim.groupBy("page_id").agg(F.min(F.struct("digest", "bytes", "url")).alias("r"))
-                        .select("page_id", "r.*"), "page-digests")
+    slim = common.store(slim.groupBy("page_id").agg(F.min(F.struct("digest", "bytes", "url")).alias("r"),
+                                                     (F.count(F.lit(1)) > 1).alias("repeated"))
+                        .select("page_id", "r.*", "repeated"), "page-digests")
     first = slim.groupBy("digest").agg(F.min("page_id").alias("first_page"))
     records = slim.join(first, "digest")
     kind = F.when((F.col("bytes") >= SMALLEST_SHARED) & (F.col("page_id") != F.col("first_page")), "revisit")
     (records.withColumn("kind", kind.otherwise("response"))
      .select("page_id", "digest", _header(F.col("kind")).alias("header")).write.parquet(f"{path}/headers"))
-    owners = first.select(F.col("first_page").alias("page_id"), F.col("digest").alias("owned"))
-    (pages.select("page_id", body.alias("payload")).withColumn("digest", F.sha2("payload", 256))
-     .join(owners, "page_id").where(F.col("digest") == F.col("owned"))
-     .dropDuplicates(["page_id"]).select("digest", "payload").write.parquet(f"{path}/payloads"))
+    payloads = pages.select("page_id", body.alias("payload"))
+    special = common.store(records.where("repeated OR page_id <> first_page").select(
+        "page_id", F.when(F.col("page_id") == F.col("first_page"), F.col("digest")).alias("owned")), "special-pages")
+    plain = payloads.join(special, "page_id", "left_anti").select(F.sha2("payload", 256).alias("digest"), "payload")
+    repeated = (payloads.join(special.where("owned IS NOT NULL"), "page_id").where(F.sha2("payload", 256) == F.col("owned"))
+                .select(F.col("owned").alias("digest"), "payload").dropDuplicates(["digest"]))
+    plain.union(repeated).write.parquet(f"{path}/payloads")
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
