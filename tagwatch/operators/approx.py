@@ -19,6 +19,8 @@ from tagwatch.operators.labels import LABEL, with_canonical_label, attach_canoni
 # Relative standard deviation of the distinct-count sketches: about 0.5%, so
 # results stay well inside a 2% error band.
 DISTINCT_RSD = 0.005
+# Log2 of the buckets of the per-channel sketches, which stay near exact for channels with few sessions.
+SKETCH_PRECISION = 16
 # Rank accuracy of the quantile summaries: rank error at most 1/10000 of the rows.
 QUANTILE_ACCURACY = 10000
 
@@ -30,11 +32,11 @@ def distinct_event_ids(ev: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
                   F.approx_count_distinct("event_id", rsd).cast("double").alias("approx_distinct_ids"))
 
 
-def sessions_by_channel(ev: DataFrame, collation: str, rsd: float = DISTINCT_RSD) -> DataFrame:
+def sessions_by_channel(ev: DataFrame, collation: str, precision: int = SKETCH_PRECISION) -> DataFrame:
     """Per channel label: exact rows and an estimate of distinct non-null sessions."""
     p = with_canonical_label(ev.select("source_medium", "session_id"), collation, out="_label")
     return p.groupBy("_label").agg(F.count(F.lit(1)).alias("row_count"),
-                                   F.approx_count_distinct("session_id", rsd).cast("double")
+                                   F.hll_sketch_estimate(F.hll_sketch_agg("session_id", F.lit(precision))).cast("double")
                                    .alias("approx_sessions")) \
         .select(F.col("_label").alias(LABEL), "row_count", "approx_sessions")
 

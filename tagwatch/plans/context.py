@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tagwatch.config import AuditSettings, DEFAULT_AS_OF, LOOSE_COLLATION
-from tagwatch.schema import CHECK_LOG_SCHEMA, EVENT_SCHEMA
+from tagwatch.schema import CHECK_LOG_SCHEMA, EVENT_SCHEMA, LOADED_SCHEMA
 from tagwatch.session import new_work_folder
 from tagwatch.sources.store import AppendTable
 from tagwatch.sources.tables import read_check_log, read_events, read_landing
@@ -42,7 +42,7 @@ class JobContext:
     def event_table(self) -> AppendTable:
         """The event table: the folder's events plus loads appended by this work folder."""
         return AppendTable(self.spark, EVENT_SCHEMA, f"{self.work}/web_events", base=self.events(),
-                           partition_by=("event_date",))
+                           partition_by=("event_date",), stored=LOADED_SCHEMA)
 
     def path(self, name: str) -> str:
         return f"{self.work}/{name}"

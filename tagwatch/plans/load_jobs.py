@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagwatch.config import DEFAULT_AS_OF
-from tagwatch.functions.joins import broadcast_if_small, materialize
+from tagwatch.functions.joins import materialize
 from tagwatch.functions.text import spelling_map
 from tagwatch.operators import checks
 from tagwatch.operators import conversion as conv
@@ -15,7 +15,7 @@ from tagwatch.operators.rules import default_rules
 from tagwatch.plans.context import JobContext
 from tagwatch.schema import EVENT_COLUMNS, MART_COLUMNS
 from tagwatch.sources import landing
-from tagwatch.sources.store import AppendTable, SnapshotTable, path_exists
+from tagwatch.sources.store import AppendTable, SnapshotTable
 
 LOADED_COLUMNS = ["batch_id", "line_no", *EVENT_COLUMNS]
 
@@ -32,45 +32,34 @@ def batch_reject_summary(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF
     return landing.batch_reject_summary(ctx.landing(), ctx.settings.as_of)
 
 
-def _loaded_batches(spark: SparkSession, path: str) -> DataFrame | None:
-    if not path_exists(spark, path):
-        return None
-    return materialize(spark.read.parquet(path).select("batch_id").distinct())
+def _without(lines: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """``lines`` whose (batch_id, line_no) is not stored yet."""
+    keys = list(landing.LOAD_KEYS)
+    return lines if stored is None else lines.join(stored.select(*keys), keys, "left_anti")
 
 
 def load_lines(ctx: JobContext, lines: DataFrame) -> DataFrame:
     """Conform, quarantine rejects, append accepted lines with new ids; return this load's rows.
 
-    Lines of batches already present in the event table's append folder (or
-    the quarantine) are skipped, so rerunning a load after a stop writes no line
-    twice. Ids continue after the largest id of the event table. The events are
-    written by one job, so a failed load leaves the table unchanged.
+    A line that is stored or in quarantine already is skipped, also when the rest of
+    its batch arrives later. Ids continue after the largest id of the event table. A load
+    becomes visible as a whole once it is complete, so a stopped load leaves the table
+    unchanged and its rerun stores every line once.
     """
-    spark = ctx.spark
     events = ctx.event_table()
-    append_path = events.append_path
-    quarantine_path = ctx.path("quarantine_lines")
-
-    done = _loaded_batches(spark, append_path)
-    todo = lines
-    if done is not None:
-        todo = todo.join(broadcast_if_small(done, []), "batch_id", "left_anti")
-    conformed = landing.conform_events(todo, ctx.settings.as_of, keep=("received_at",))
-
-    rejected = conformed.where(F.col("reject_reason").isNotNull()).dropDuplicates(list(landing.LOAD_KEYS))
-    q_done = _loaded_batches(spark, quarantine_path)
-    if q_done is not None:
-        rejected = rejected.join(broadcast_if_small(q_done, []), "batch_id", "left_anti")
-    rejected.drop("received_at").write.mode("append").parquet(quarantine_path)
+    conformed = landing.conform_events(lines, ctx.settings.as_of, keep=("received_at",))
+    rejected = (conformed.where(F.col("reject_reason").isNotNull()).dropDuplicates(list(landing.LOAD_KEYS))
+                .drop("received_at"))
+    quarantine = AppendTable(ctx.spark, rejected.schema, ctx.path("quarantine_lines"))
+    quarantine.append(_without(rejected, quarantine.appended()))
 
     accepted = conformed.where(F.col("reject_reason").isNull()).dropDuplicates(
         list(landing.LOAD_KEYS)).drop("reject_reason")
     last_id = events.read().agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"]
-    numbered = landing.assign_ids(accepted, int(last_id) + 1)
+    numbered = landing.assign_ids(_without(accepted, events.appended()), int(last_id) + 1)
+    events.append(numbered.select(*LOADED_COLUMNS))
     stamp = ctx.settings.as_of.isoformat(sep=" ")
-    numbered.select(*LOADED_COLUMNS).write.mode("append").partitionBy("event_date").parquet(append_path)
-    return (spark.read.parquet(append_path)
-            .where(F.col("ingested_at") == F.lit(stamp).cast("timestamp_ntz"))
+    return (events.appended().where(F.col("ingested_at") == F.lit(stamp).cast("timestamp_ntz"))
             .select(*LOADED_COLUMNS))
 
 
@@ -109,31 +98,33 @@ def channel_mart_merge(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
     """Load new landing lines, then bring the stored mart up to date by merging only the new rows.
 
     The mart keeps a session-level state (one row per channel and session with
-    both populations' flags) together with the landing batches already merged,
+    both populations' flags) together with the names of the loads already merged,
     published as one snapshot. New rows are rolled up to sessions and merged
     into that state, so a session seen before and after the load counts once;
     the mart is recomputed from the merged state, which is much smaller than the
-    events. Because the merged batches are published atomically with the
-    sessions, a rerun after a stop merges no batch twice.
+    events. Because the merged loads are published atomically with the
+    sessions, a rerun after a stop merges no load twice.
     """
     ctx = JobContext.open(spark, data_dir, as_of, work=work, name="mart-merge")
     state = SnapshotTable(spark, ctx.path("mart_sessions"))
     if state.current_path() is None:
         initial = conv.session_rollup(ctx.events(), ctx.settings).select(*SESSION_STATE_COLUMNS)
-        state.publish(initial.withColumn("batch_id", F.lit(None).cast("long")))
+        state.publish(initial.withColumn("load", F.lit(None).cast("string")))
     load_lines(ctx, ctx.landing())
     current = state.read()
-    sessions = current.where(F.col("batch_id").isNull()).select(*SESSION_STATE_COLUMNS)
-    merged = materialize(current.where(F.col("batch_id").isNotNull()).select("batch_id"))
-    appended = spark.read.parquet(ctx.event_table().append_path)
-    fresh = materialize(appended.join(broadcast_if_small(merged, []), "batch_id", "left_anti"))
-    new_sessions = conv.session_rollup(fresh.select(*EVENT_COLUMNS), ctx.settings)
-    combined = _merge_sessions(sessions, new_sessions, ctx.settings.collation)
-    batch_rows = merged.unionByName(fresh.select("batch_id")).distinct().select(
-        *[F.lit(None).cast(t).alias(c) for c, t in zip(SESSION_STATE_COLUMNS, STATE_TYPES)], "batch_id")
-    state.publish(combined.withColumn("batch_id", F.lit(None).cast("long")).unionByName(batch_rows))
-    sessions = state.read().where(F.col("batch_id").isNull())
-    mart = SnapshotTable(spark, ctx.path("mart_qc_channel_summary"))
+    merged = {r["load"] for r in current.where("load IS NOT NULL").select("load").collect()}
+    events = ctx.event_table()
+    loads = events.loads()
+    fresh = events.appended([name for name in loads if name not in merged])
+    sessions = current.where("load IS NULL").select(*SESSION_STATE_COLUMNS)
+    if fresh is not None:
+        new_sessions = conv.session_rollup(fresh.select(*EVENT_COLUMNS), ctx.settings)
+        names = spark.createDataFrame([(None,) * len(STATE_TYPES) + (name,) for name in loads],
+                                      ", ".join(f"{c} {t}" for c, t in zip([*SESSION_STATE_COLUMNS, "load"], [*STATE_TYPES, "string"])))
+        state.publish(_merge_sessions(sessions, new_sessions, ctx.settings.collation)
+                      .withColumn("load", F.lit(None).cast("string")).unionByName(names))
+    sessions = state.read().where("load IS NULL")
+    mart = SnapshotTable(spark, ctx.path("channel_mart"))
     mart.publish(conv.mart_from_channels(conv.channel_rollup(sessions), ctx.settings.as_of)
                  .select(*MART_COLUMNS))
     return mart.read().select(*MART_COLUMNS)

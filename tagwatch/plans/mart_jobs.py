@@ -76,7 +76,7 @@ def channel_keys(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> Dat
 
 def refresh_mart(ctx: JobContext, events: DataFrame | None = None) -> DataFrame:
     """Recompute the mart and publish it as a new snapshot; return the published rows."""
-    mart = SnapshotTable(ctx.spark, ctx.path("mart_qc_channel_summary"))
+    mart = SnapshotTable(ctx.spark, ctx.path("channel_mart"))
     mart.publish(conv.channel_summary(events if events is not None else ctx.events(), ctx.settings))
     return mart.read().select(*MART_COLUMNS)
 

@@ -29,6 +29,10 @@ EVENT_SCHEMA = T.StructType([
 
 EVENT_COLUMNS = [f.name for f in EVENT_SCHEMA.fields]
 
+# A loaded event with the landing line it came from.
+LOADED_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("line_no", T.IntegerType()),
+                              *EVENT_SCHEMA.fields])
+
 # Maximum text lengths of the stored event table, in characters.
 EVENT_TEXT_LIMITS = {
     "event_id": 64,

@@ -26,6 +26,8 @@ def _csv_options() -> dict:
         "nullValue": NULL_TEXT,
         "emptyValue": '""',
         "quote": '"',
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
         "escape": '"',
         "timestampNTZFormat": CSV_TIMESTAMP_FORMAT,
         "timestampFormat": CSV_TIMESTAMP_FORMAT,
@@ -41,7 +43,7 @@ def read_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     """Read a CSV export with an explicit schema (no inference)."""
     opts = _csv_options()
     opts.pop("emptyValue")
-    return spark.read.schema(schema).options(**opts).option("mode", "FAILFAST").csv(path)
+    return spark.read.schema(schema).options(**opts).option("mode", "FAILFAST").option("multiLine", "true").csv(path)
 
 
 # One leading field: NULL, a quoted text without quotes inside, or a bare token.

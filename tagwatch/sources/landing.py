@@ -18,7 +18,7 @@ from tagwatch.functions.joins import materialize
 from tagwatch.schema import EVENT_COLUMNS, EVENT_TEXT_LIMITS
 
 # Amount text: optional minus, digits, optionally a point and one or two digits.
-VALUE_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?$"
+VALUE_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
 # Amounts must be below this absolute value to fit decimal(10,2).
 VALUE_LIMIT = 100000000
 

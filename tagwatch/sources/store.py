@@ -4,8 +4,8 @@ Plain Parquet has no transactions, so two simple rules give readers a
 consistent view:
 
 * ``AppendTable``: a read-only base table (for example the history a job was
-  given) plus an append folder. Each append is one Spark write job, whose
-  commit either publishes all of its files or none.
+  given) plus an append folder. Each append is a folder of its own, read only once
+  Spark's success marker is in it, so half a write is never seen.
 * ``SnapshotTable``: every refresh writes a new version folder. Spark writes a
   ``_SUCCESS`` marker only after the whole job has committed, and readers pick
   the newest version that has one, so a reader never sees a half-written
@@ -46,17 +46,28 @@ class AppendTable:
     """A read-only base table plus appended rows in ``append_path``."""
 
     def __init__(self, spark: SparkSession, schema: StructType, append_path: str,
-                 base: DataFrame | None = None, partition_by: tuple[str, ...] = ()):
+                 base: DataFrame | None = None, partition_by: tuple[str, ...] = (),
+                 stored: StructType | None = None):
         self.spark = spark
         self.schema = schema
+        # Appended rows may carry more columns than the table shows.
+        self.stored = stored or schema
         self.append_path = append_path
         self.base = base
         self.partition_by = partition_by
 
-    def appended(self) -> DataFrame | None:
-        if not path_exists(self.spark, self.append_path):
+    def loads(self) -> list[str]:
+        """Names of the complete appends, oldest first."""
+        return [d for d in list_dirs(self.spark, self.append_path)
+                if d.startswith("load=") and path_exists(self.spark, f"{self.append_path}/{d}/_SUCCESS")]
+
+    def appended(self, loads: list[str] | None = None) -> DataFrame | None:
+        """Rows of the given appends (default: all complete ones), or None without any."""
+        loads = self.loads() if loads is None else loads
+        if not loads:
             return None
-        return self.spark.read.parquet(self.append_path)
+        return (self.spark.read.schema(self.stored).option("basePath", self.append_path)
+                .parquet(*[f"{self.append_path}/{d}" for d in loads]))
 
     def read(self) -> DataFrame:
         cols = [f.name for f in self.schema.fields]
@@ -73,11 +84,14 @@ class AppendTable:
             out = out.unionByName(p)
         return out
 
-    def append(self, df: DataFrame) -> None:
-        w = df.write.mode("append")
+    def append(self, df: DataFrame) -> str:
+        """Write ``df`` as one append and return its name."""
+        name = f"load={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+        w = df.write.mode("errorifexists")
         if self.partition_by:
             w = w.partitionBy(*self.partition_by)
-        w.parquet(self.append_path)
+        w.parquet(f"{self.append_path}/{name}")
+        return name
 
 
 class SnapshotTable:

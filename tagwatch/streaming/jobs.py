@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tagwatch.config import DEFAULT_AS_OF, AuditSettings
 from tagwatch.functions.numeric import percent
@@ -20,7 +21,7 @@ from tagwatch.operators import conversion as conv
 from tagwatch.operators.checks import VERDICT_COLUMNS
 from tagwatch.operators.rules import RowRule, UniqueRule, default_rules
 from tagwatch.plans.load_jobs import SESSION_STATE_COLUMNS, _merge_sessions
-from tagwatch.schema import EVENT_COLUMNS, MART_COLUMNS
+from tagwatch.schema import EVENT_COLUMNS, LOADED_SCHEMA, MART_COLUMNS
 from tagwatch.session import new_work_folder
 from tagwatch.sources import landing
 from tagwatch.sources.store import SnapshotTable, path_exists
@@ -196,7 +197,7 @@ def stream_mart(spark: SparkSession, source: str, work: str, settings: AuditSett
     merge into one row, so each counts once.
     """
     state = BatchState(spark, f"{work}/state")
-    mart = SnapshotTable(spark, f"{work}/mart_qc_channel_summary")
+    mart = SnapshotTable(spark, f"{work}/channel_mart")
 
     def update(batch: DataFrame, batch_id: int):
         new = conv.session_rollup(batch, settings).select(*SESSION_STATE_COLUMNS)
@@ -322,9 +323,11 @@ def stream_ingest(spark: SparkSession, source: str, events: DataFrame, work: str
     quarantine_path = f"{work}/quarantine_lines"
     base_max = events.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"]
 
+    stored = T.StructType([*LOADED_SCHEMA.fields, T.StructField("_stream_batch", T.LongType())])
+
     def written(path: str, batch_id: int) -> bool:
-        return (path_exists(spark, path)
-                and spark.read.parquet(path).where(F.col("_stream_batch") == batch_id).limit(1).count() > 0)
+        return (path_exists(spark, path) and spark.read.schema("_stream_batch long").parquet(path)
+                .where(F.col("_stream_batch") == batch_id).limit(1).count() > 0)
 
     def handle(batch: DataFrame, batch_id: int):
         if written(loaded_path, batch_id):
@@ -337,7 +340,7 @@ def stream_ingest(spark: SparkSession, source: str, events: DataFrame, work: str
         accepted = conformed.where(F.col("reject_reason").isNull()).dropDuplicates(list(landing.LOAD_KEYS))
         last = base_max
         if path_exists(spark, loaded_path):
-            prev = spark.read.parquet(loaded_path)
+            prev = spark.read.schema(stored).parquet(loaded_path)
             keys = prev.select(*landing.LOAD_KEYS)
             accepted = accepted.join(keys, list(landing.LOAD_KEYS), "left_anti")
             last = max(last, prev.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"])
@@ -350,8 +353,8 @@ def stream_ingest(spark: SparkSession, source: str, events: DataFrame, work: str
 
     _run(landing_stream(spark, source, max_files), handle, f"{work}/checkpoint", available_now)
     if not path_exists(spark, loaded_path):
-        return spark.createDataFrame([], events.select("id").schema).limit(0)
-    return spark.read.parquet(loaded_path).select(*LOADED)
+        return spark.createDataFrame([], LOADED_SCHEMA)
+    return spark.read.schema(stored).parquet(loaded_path).select(*LOADED)
 
 
 # ---------------------------------------------------------------- registered jobs

@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tagwatch.schema import EVENT_SCHEMA, LANDING_SCHEMA
 from tagwatch.sources.store import list_dirs, path_exists
 
+# Files are read whatever their modification time.
+ANY_AGE = "36500d"
+
 
 def _stream(spark: SparkSession, folder: str, table: str, schema, max_files: int | None) -> DataFrame:
     """Stream ``<folder>/<table>.parquet``, a Parquet file or a folder of Parquet files.
@@ -14,7 +17,8 @@ def _stream(spark: SparkSession, folder: str, table: str, schema, max_files: int
     Files are taken oldest first; ``max_files`` bounds the files per micro-batch.
     """
     path = f"{folder.rstrip('/')}/{table}.parquet"
-    r = spark.readStream.schema(schema)
+    # By default Spark skips files a week older than the newest one, which would lose late backfills.
+    r = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
     if max_files:
         r = r.option("maxFilesPerTrigger", str(max_files))
     parent = folder.rstrip("/")

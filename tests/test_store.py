@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tagwatch.plans import audit_jobs, load_jobs, log_jobs, mart_jobs
 from tagwatch.plans.audit_jobs import RunAlreadyLogged
+from tagwatch.plans.context import JobContext
+from tagwatch.sources import landing
 from tagwatch.sources.store import SnapshotTable
 from tagwatch.sources.tables import read_check_log, read_events, read_landing
 
@@ -36,9 +38,9 @@ def test_report_reads_back_the_new_run(spark, sf_small, work_dir):
 
 def test_mart_snapshots_hide_unfinished_versions(spark, sf_small, work_dir):
     first = mart_jobs.channel_mart(spark, sf_small, work=work_dir).count()
-    snap = SnapshotTable(spark, os.path.join(work_dir, "mart_qc_channel_summary"))
+    snap = SnapshotTable(spark, os.path.join(work_dir, "channel_mart"))
     # A version folder without a commit marker, as left by a writer that died.
-    os.makedirs(os.path.join(work_dir, "mart_qc_channel_summary", "v=999999999999999-unfinished"))
+    os.makedirs(os.path.join(work_dir, "channel_mart", "v=999999999999999-unfinished"))
     assert snap.read().count() == first
     mart_jobs.channel_mart(spark, sf_small, work=work_dir)
     assert len(snap.versions()) == 2
@@ -81,3 +83,32 @@ def test_mart_merge_equals_full_recompute(spark, sf_small, work_dir, tmp_path):
     assert merged.exceptAll(full).count() == 0 and full.exceptAll(merged).count() == 0
     again = load_jobs.channel_mart_merge(spark, sf_small, work=work_dir)
     assert again.exceptAll(full).count() == 0 and full.exceptAll(again).count() == 0
+
+
+def test_lines_of_a_known_batch_that_arrive_later_are_loaded(spark, sf_small, work_dir):
+    ctx = JobContext.open(spark, sf_small, "2024-06-01 00:00:00", work=work_dir, name="parts")
+    lines = ctx.landing()
+    load_jobs.load_lines(ctx, lines.where("line_no % 2 = 0"))
+    # A stopped load leaves a folder without a success marker; it must not count.
+    lines.limit(5).write.parquet(os.path.join(work_dir, "web_events", "load=0-stopped"))
+    os.remove(os.path.join(work_dir, "web_events", "load=0-stopped", "_SUCCESS"))
+    load_jobs.load_lines(ctx, lines)
+    got = ctx.event_table().appended()
+    want = landing.accepted_lines(lines, ctx.settings.as_of)
+    keys = ["batch_id", "line_no"]
+    assert got.count() == want.count()
+    assert got.select(keys).exceptAll(want.select(keys)).count() == 0
+
+
+def test_an_amount_with_a_line_end_is_rejected(spark):
+    amounts = spark.createDataFrame([("12\n",), ("12",), ("12.5",)], "t string")
+    bad = landing.parse_value(amounts["t"])[1]
+    assert [r[0] for r in amounts.select(bad).collect()] == [True, False, False]
+
+
+def test_csv_keeps_outer_spaces_and_line_ends(spark, work_dir):
+    from tagwatch.sources.csvio import export_csv, read_export
+
+    rows = spark.createDataFrame([(" a ", None), ("two\nlines", "x"), ('say "hi", then', "")], "a string, b string")
+    export_csv(rows, work_dir + "/csv")
+    assert read_export(spark, work_dir + "/csv", rows.schema).exceptAll(rows).count() == 0
