@@ -31,6 +31,8 @@ STRONG = 4.0
 MAX_TERMS = 100_000
 # Score of a word that is not a term: how fast a passage fades between terms.
 FADE = -0.2
+# Labelled texts that a model is fitted on at most.
+MAX_LABELS = 50_000
 BATCH_ROWS = 2_000
 
 
@@ -170,11 +172,16 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % 5 == 0
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
-    """Texts with a label of 0 or 1, except the held-out ones; a document labelled twice counts once, with the larger."""
+def labelled_documents(docs: DataFrame, labels: DataFrame, label: str, most: int = MAX_LABELS) -> DataFrame:
+    """Texts with a label of 0 or 1, except the held-out ones; a document labelled twice counts once, with the larger.
+
+    At most ``most`` labels teach, chosen by a hash of the id. That bounds the table sent to every
+    task, so the texts stay where they are.
+    """
     known = (labels.where(F.col(label).isin(0, 1) & ~held_out(F.col("doc_id")))
-             .groupBy("doc_id").agg(F.max(label).cast("int").alias(label)))
-    return docs.select("doc_id", "text").join(known, "doc_id").select("text", label)
+             .groupBy("doc_id").agg(F.max(label).cast("int").alias(label))
+             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
+    return docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").select("text", label)
 
 
 def calibrate(scored: DataFrame, labels: DataFrame) -> Column:
