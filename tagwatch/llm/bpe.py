@@ -4,7 +4,7 @@ A task splits its texts at white space, lists each distinct word once, encodes t
 the tokenizer, and joins the ids back by word position; texts never pass through the tokenizer
 whole. Decoding looks up the piece of every id in a table and joins the pieces.
 
-The word table belongs to a batch of texts rather than to the corpus: one table for all would
+The word table belongs to a task rather than to the corpus: one table for all would
 send every word position through two shuffles, many times the size of the texts.
 """
 
@@ -13,7 +13,9 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
 from collections.abc import Iterator
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +25,14 @@ from pyspark.sql import functions as F
 from tagwatch.llm import common
 
 VOCABULARY = "word_bpe_49k.json"
-BATCH_ROWS = 4_000
+BATCH_ROWS = 1_000
+# Words in a task's table at most, after which it starts anew, and words encoded at a time.
+TABLE_WORDS, CHUNK_WORDS = 1_000_000, 10_000
+LAST_MARK = re.compile(rb"(?<=[a-z0-9])([.,])(?=[ \n]|\Z)")
 
 
 class WordTokenizer:
-    """A vocabulary with word ends, applied word by word."""
+    """A vocabulary with word ends, and the table of the distinct words encoded so far."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -37,15 +42,35 @@ class WordTokenizer:
         # Stored padding and truncation would change single words.
         spec["padding"] = spec["truncation"] = None
         self.tokenizer = Tokenizer.from_str(json.dumps(spec))
-        size = self.tokenizer.get_vocab_size()
-        self.pieces = [self.tokenizer.id_to_token(i) or "" for i in range(size)]
+        self.places: dict[bytes, int] = {}
+        self.ids, self.starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
-    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all words one after the other, and where each word's ids start (one more at the end)."""
-        coded = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        starts = np.zeros(len(words) + 1, np.int64)
-        np.cumsum([len(c) for c in coded], out=starts[1:])
-        return np.fromiter((i for c in coded for i in c), np.uint32, int(starts[-1])), starts
+    def pieces(self) -> list[str]:
+        return [self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size())]
+
+    def look_up(self, texts: list[list[bytes]]) -> list[np.ndarray]:
+        """The table position of every word; words new to the table are encoded, each once."""
+        if len(self.places) > TABLE_WORDS:
+            self.places, self.ids, self.starts = {}, self.ids[:0], self.starts[:1]
+        known, table = len(self.places), self.places
+        found = [np.fromiter((table.setdefault(w, len(table)) for w in words), np.int64, len(words)) for words in texts]
+        new = [w.decode() for w in islice(table, known, None)]
+        coded = [e.ids for at in range(0, len(new), CHUNK_WORDS)
+                 for e in self.tokenizer.encode_batch_fast(new[at:at + CHUNK_WORDS], add_special_tokens=False)]
+        ends = self.starts[-1] + np.cumsum([len(c) for c in coded], dtype=np.int64)
+        self.starts = np.concatenate([self.starts, ends])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(coded), np.uint32)])
+        return found
+
+
+def split_words(text: bytes | None) -> list[bytes]:
+    """Words whose codes, one after the other, are those of the text.
+
+    The vocabulary knows lower case only, and a full stop or comma that ends a word is a piece of its
+    own, so both can be settled before words are compared. Texts that may hold special tokens are left as they are.
+    """
+    text = text or b""
+    return text.split() if b"<|" in text else LAST_MARK.sub(rb" \1", text.lower()).split()
 
 
 def take_words(ids: np.ndarray, starts: np.ndarray, positions: np.ndarray) -> np.ndarray:
@@ -65,13 +90,8 @@ def encode(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text: str =
         for whole in batches:
             for at in range(0, whole.num_rows, BATCH_ROWS):
                 b = whole.slice(at, BATCH_ROWS)
-                table: dict[bytes, int] = {}
-                places = []
-                for t in b.column(1).to_pylist():
-                    words = (t or b"").split()
-                    places.append(np.fromiter((table.setdefault(w, len(table)) for w in words), np.int64, len(words)))
-                ids, starts = tokenizer.encode_words([w.decode() for w in table])
-                rows = [take_words(ids, starts, p) for p in places]
+                places = tokenizer.look_up([split_words(t) for t in b.column(1).to_pylist()])
+                rows = [take_words(tokenizer.ids, tokenizer.starts, p) for p in places]
                 ends = np.cumsum([0, *map(len, rows)]).astype(np.int32)
                 flat = np.concatenate(rows).astype(np.int32) if rows else np.zeros(0, np.int32)
                 yield pa.RecordBatch.from_arrays([b.column(0), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))],
@@ -90,9 +110,10 @@ def decode_ids(pieces: np.ndarray, ids: np.ndarray) -> str:
 def decode(encoded: DataFrame, vocabulary: str, id_col: str = "doc_id") -> DataFrame:
     """``n_tokens``, ``ids_sha256`` (over little-endian 32-bit ids) and the ``decoded`` text of every row's ``ids``."""
     kind = encoded.select(F.col(id_col)).schema[0].dataType.simpleString()
+    listed = WordTokenizer(vocabulary).pieces()  # as long as the vocabulary
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = np.array(WordTokenizer(vocabulary).pieces, object)
+        pieces = np.array(listed, object)
         for whole in batches:
             for at in range(0, whole.num_rows, BATCH_ROWS):
                 b = whole.slice(at, BATCH_ROWS)
