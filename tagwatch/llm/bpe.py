@@ -14,7 +14,7 @@ import hashlib
 import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain, islice
 
 import numpy as np
@@ -27,7 +27,7 @@ from tagwatch.llm import common
 VOCABULARY = "word_bpe_49k.json"
 BATCH_ROWS = 1_000
 # Words in a task's table at most, after which it starts anew, and words encoded at a time.
-TABLE_WORDS, CHUNK_WORDS = 1_000_000, 10_000
+TABLE_WORDS, CHUNK_WORDS = 500_000, 10_000
 LAST_MARK = re.compile(rb"(?<=[a-z0-9])([.,])(?=[ \n]|\Z)")
 
 
@@ -81,10 +81,8 @@ def take_words(ids: np.ndarray, starts: np.ndarray, positions: np.ndarray) -> np
     return ids[np.arange(total) + np.repeat(begin - (ends - size), size)]
 
 
-def encode(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text: str = "text") -> DataFrame:
-    """``ids`` (array of int) of every text; null and empty texts have none. One result row per input row."""
-    kind = docs.select(F.col(id_col)).schema[0].dataType.simpleString()
-
+def encoder(vocabulary: str, id_col: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Turns batches of (id, text as bytes) into batches of (id, ids)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = WordTokenizer(vocabulary)
         for whole in batches:
@@ -97,9 +95,19 @@ def encode(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text: str =
                 yield pa.RecordBatch.from_arrays([b.column(0), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))],
                                                  [id_col, "ids"])
 
-    # As bytes, words split at ASCII white space only; any other white space is the tokenizer's to judge.
-    return docs.select(F.col(id_col), F.col(text).cast("binary").alias("_text")).mapInArrow(
-        run, f"`{id_col}` {kind}, ids array<int>")
+    return run
+
+
+def encode(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text: str = "text") -> DataFrame:
+    """``ids`` (array of int) of every text; null and empty texts have none. One result row per input row."""
+    rows, kind = _bytes(docs, id_col, text)
+    return rows.mapInArrow(encoder(vocabulary, id_col), f"`{id_col}` {kind}, ids array<int>")
+
+
+def _bytes(docs: DataFrame, id_col: str, text: str) -> tuple[DataFrame, str]:
+    """Ids and texts, with the ids' type. As bytes, words split at ASCII white space only; the rest is the tokenizer's to judge."""
+    rows = docs.select(F.col(id_col), F.col(text).cast("binary").alias("_text"))
+    return rows, rows.schema[0].dataType.simpleString()
 
 
 def decode_ids(pieces: np.ndarray, ids: np.ndarray) -> str:
@@ -107,9 +115,8 @@ def decode_ids(pieces: np.ndarray, ids: np.ndarray) -> str:
     return " ".join(pieces[ids].tolist())
 
 
-def decode(encoded: DataFrame, vocabulary: str, id_col: str = "doc_id") -> DataFrame:
-    """``n_tokens``, ``ids_sha256`` (over little-endian 32-bit ids) and the ``decoded`` text of every row's ``ids``."""
-    kind = encoded.select(F.col(id_col)).schema[0].dataType.simpleString()
+def decoder(vocabulary: str, id_col: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Turns batches of (id, ids) into batches of ids' count and digest and the decoded text."""
     listed = WordTokenizer(vocabulary).pieces()  # as long as the vocabulary
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,12 +131,27 @@ def decode(encoded: DataFrame, vocabulary: str, id_col: str = "doc_id") -> DataF
                      pa.array([decode_ids(pieces, x) for x in ids], pa.string())],
                     [id_col, "n_tokens", "ids_sha256", "decoded"])
 
-    return encoded.select(F.col(id_col), F.col("ids")).mapInArrow(
-        run, f"`{id_col}` {kind}, n_tokens long, ids_sha256 string, decoded string")
+    return run
+
+
+DECODED = "n_tokens long, ids_sha256 string, decoded string"
+
+
+def decode(encoded: DataFrame, vocabulary: str, id_col: str = "doc_id") -> DataFrame:
+    """``n_tokens``, ``ids_sha256`` (over little-endian 32-bit ids) and the ``decoded`` text of every row's ``ids``."""
+    kind = encoded.select(F.col(id_col)).schema[0].dataType.simpleString()
+    return encoded.select(F.col(id_col), F.col("ids")).mapInArrow(decoder(vocabulary, id_col), f"`{id_col}` {kind}, {DECODED}")
+
+
+def round_trip(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text: str = "text") -> DataFrame:
+    """``encode`` and ``decode`` in one pass, so that the ids never leave the task."""
+    rows, kind = _bytes(docs, id_col, text)
+    there, back = encoder(vocabulary, id_col), decoder(vocabulary, id_col)
+    return rows.mapInArrow(lambda batches: back(there(batches)), f"`{id_col}` {kind}, {DECODED}")
 
 
 def round_trip_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Encode and decode every document; digests of both results. ``tokenizers`` defaults to TOKENIZER_DIR."""
     vocabulary = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], VOCABULARY)
-    out = decode(encode(common.read(spark, folder, "documents"), vocabulary), vocabulary)
+    out = round_trip(common.read(spark, folder, "documents"), vocabulary)
     return out.select("doc_id", "n_tokens", "ids_sha256", F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))

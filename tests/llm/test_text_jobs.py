@@ -123,7 +123,9 @@ def test_bpe_equals_the_tokenizer_on_whole_texts(docs, spark):
     odd = ["it's a DOG's", "x<|endoftext|>y  <|startoftext|>", "a b c \x1c\x85", "Σίσυφος 日本語 é", "a\u0000b"]
     rows = spark.createDataFrame([(100 + i, t) for i, t in enumerate(odd)], "doc_id long, text string").union(docs.select("doc_id", "text"))
     texts = {r["doc_id"]: r["text"] or "" for r in rows.collect()}
-    for r in bpe.decode(bpe.encode(rows, path), path).collect():
+    found = bpe.decode(bpe.encode(rows, path), path)
+    assert found.exceptAll(bpe.round_trip(rows, path)).count() == 0
+    for r in found.collect():
         ids = whole.encode(texts[r["doc_id"]], add_special_tokens=False).ids
         assert r["ids_sha256"] == hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest()
         assert r["decoded"] == whole.decode(ids, skip_special_tokens=False)
