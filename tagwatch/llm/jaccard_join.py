@@ -12,6 +12,7 @@ compared with one pivot, and what stays unconnected is compared block by block o
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -64,47 +65,72 @@ def shingles(text: bytes | None, n: int, hashes: WordHashes) -> np.ndarray:
     return np.unique(out)
 
 
+def _spare(needed: int, size: int, deletions: bool) -> int:
+    """Segments to add to ``needed`` so that few sets of ``size`` have more segments that are empty, or
+    that one deletion empties."""
+    spare = 0
+    while needed > 1 and spare < needed // 2:
+        wide = size / (needed + spare)
+        bare = (needed + spare) * math.exp(-wide) * (1 + wide * deletions)
+        more = min(math.ceil(bare + 3 * math.sqrt(bare)), needed // 2)
+        if more <= spare:
+            break
+        spare = more
+    return spare
+
+
 class Partition:
     """Signatures of shingle sets for a threshold in percent."""
 
     def __init__(self, percent: int):
         self.percent = percent
         self.bounds = [1]
-        self.plans: dict[int, tuple[int, bool]] = {}
+        self.plans: dict[int, tuple[int, int, bool]] = {}
 
     def band(self, size: int) -> int:
         while self.bounds[-1] <= size:
             self.bounds.append(self.bounds[-1] * 100 // self.percent + 1)
         return int(np.searchsorted(self.bounds, size, side="right")) - 1
 
-    def plan(self, level: int) -> tuple[int, bool]:
-        """Segments, and whether with one-deletion neighbourhoods, for pairs whose smaller set is in band ``level``."""
+    def plan(self, level: int) -> tuple[int, int, bool]:
+        """Segments, how many of them are spare, and whether with one-deletion neighbourhoods.
+
+        Holds for pairs whose smaller set is in band ``level``.
+        """
         if level not in self.plans:
-            largest = self.bounds[level + 1] - 1
+            largest, size, q = self.bounds[level + 1] - 1, self.bounds[level], SHARED_TEXT
             apart = (largest + largest * 100 // self.percent) * (100 - self.percent) // (100 + self.percent)
-            whole, half, q, size = apart + 1, (apart + 2) // 2, SHARED_TEXT, self.bounds[level]
-            plain = whole + CANDIDATE_COST * whole * q ** (size / whole)
-            wide = size / half
-            near = half + size + CANDIDATE_COST * half * (q**wide + wide * (1 - q) * q ** max(wide - 1, 0))
-            self.plans[level] = (half, True) if near < plain and apart else (whole, False)
+            whole, half = apart + 1, (apart + 2) // 2
+            spare, spare_near = _spare(whole, size, False), _spare(half, size, True)
+            m, m_near = whole + spare, half + spare_near
+            plain = m + CANDIDATE_COST * m * q ** (size / m)
+            wide = size / m_near
+            near = m_near + size + CANDIDATE_COST * m_near * (q**wide + wide * (1 - q) * q ** max(wide - 1, 0))
+            self.plans[level] = (m_near, spare_near, True) if near < plain and apart else (m, spare, False)
         return self.plans[level]
 
     def signatures(self, s: np.ndarray) -> np.ndarray:
-        """Signatures of set ``s`` at the level of its own band and the one below; linked sets share at least one."""
+        """Signatures of set ``s`` at the level of its own band and the one below; linked sets share at least one.
+
+        Two sets also agree in segments that are empty in both, which says nothing. With ``spare``
+        segments more than needed, linked sets agree in another segment too, unless they have more
+        than ``spare`` empty ones in common; then they share one of the first ones, less ``spare``.
+        """
         if not len(s):
             return np.zeros(0, np.uint64)
         own, out = self.band(len(s)), []
         for level in range(max(own - 1, 0), own + 1):
-            m, deletions = self.plan(level)
-            segment = ((s >> np.uint64(32)) * np.uint64(m)) >> np.uint64(32)
-            sums = np.zeros(m, np.uint64)
+            m, spare, deletions = self.plan(level)
+            at = (((s >> np.uint64(32)) * np.uint64(m)) >> np.uint64(32)).astype(np.int64)
+            sums, counts = np.zeros(m, np.uint64), np.bincount(at, minlength=m)
             element = _mix(s + MIX[1])
-            np.add.at(sums, segment.astype(np.int64), element)
+            np.add.at(sums, at, element)
             label = np.arange(m, dtype=np.uint64) + np.uint64((level + 1) << 32)
-            out.append(_mix(sums * MIX[0] + label))
+            out.append(_mix(sums * MIX[0] + label)[counts > 0])
             if deletions:
-                at = segment.astype(np.int64)
-                out.append(_mix((sums[at] - element) * MIX[0] + label[at]))
+                out.append(_mix((sums[at] - element) * MIX[0] + label[at])[counts[at] > 1])
+            bare = label[counts <= deletions]
+            out.append(_mix(bare[:max(len(bare) - spare, 0)]))
         return np.unique(np.concatenate(out))
 
 
@@ -203,7 +229,8 @@ def groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id
     sets = common.store(index(docs, n, percent, id_col, text), "shingle-sets")
     nodes = common.store(sets.where("node IS NOT NULL").groupBy("node").agg(
         F.min("id").alias("first"), F.min(F.struct("size", "sketch")).alias("s")).select("node", "first", "s.*"), "join-nodes")
-    rows = sets.select("node", F.explode("signatures").alias("signature"))
+    # Dealt once: finding the shared signatures and keeping their rows read the same shuffle.
+    rows = sets.select("node", F.explode("signatures").alias("signature")).repartition("signature")
     # Each bucket orders its members in its own way, so that buckets of one large group get different pivots.
     order = F.col("node").bitwiseXOR(F.col("signature"))
     shared = (rows.groupBy("signature").agg(F.min(order).alias("_least"), F.max(order).alias("_most")).where("_least <> _most")
