@@ -17,6 +17,9 @@ URL_PREFIXES = ("http://", "https://")
 # Label given to events whose channel (source_medium) is missing.
 NULL_CHANNEL_LABEL = "(null)"
 
+# Channel of visits that no campaign or site sent.
+DIRECT_CHANNEL = "direct / (none)"
+
 PAGE_VIEW = "page_view"
 PURCHASE = "purchase"
 

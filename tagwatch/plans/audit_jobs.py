@@ -108,8 +108,8 @@ def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         "event_id", "count")
 
 
-def append_check_run(ctx: JobContext, rules=None) -> DataFrame:
-    """Run the checks and append one run stamped ``as_of`` to the check log; return the run.
+def append_check_run(ctx: JobContext, rules=None, events: DataFrame | None = None) -> DataFrame:
+    """Run the checks (over ``events``, default: the folder's) and append one run stamped ``as_of`` to the check log; return the run.
 
     The run is refused if the log already holds the stamp. The 11 rows are
     written by one write job, so a failed run appends nothing; the returned
@@ -123,7 +123,7 @@ def append_check_run(ctx: JobContext, rules=None) -> DataFrame:
         raise RunAlreadyLogged(f"the check log already holds a run at {ctx.settings.as_of}")
     last_id = current.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"]
     rules = rules or _rules(ctx)
-    run = checks.run_checks(ctx.events(), rules, ctx.settings.as_of.isoformat(sep=" "), int(last_id),
+    run = checks.run_checks(ctx.events() if events is None else events, rules, ctx.settings.as_of.isoformat(sep=" "), int(last_id),
                             ctx.settings.sample_size)
     log.append(run.select(*CHECK_LOG_COLUMNS))
     return log.read().where(F.col("run_at") == stamp)

@@ -10,7 +10,7 @@ from tagwatch.config import AuditSettings, DEFAULT_AS_OF, LOOSE_COLLATION
 from tagwatch.schema import CHECK_LOG_SCHEMA, EVENT_SCHEMA, LOADED_SCHEMA
 from tagwatch.session import new_work_folder
 from tagwatch.sources.store import AppendTable
-from tagwatch.sources.tables import read_check_log, read_events, read_landing
+from tagwatch.sources.tables import read_agents, read_check_log, read_events, read_landing
 
 
 @dataclass
@@ -32,6 +32,9 @@ class JobContext:
     def landing(self) -> DataFrame:
         return read_landing(self.spark, self.data_dir)
 
+    def agents(self) -> DataFrame:
+        return read_agents(self.spark, self.data_dir)
+
     def history(self) -> DataFrame:
         return read_check_log(self.spark, self.data_dir)
 

@@ -45,6 +45,13 @@ EVENT_TEXT_LIMITS = {
     "user_agent": 255,
 }
 
+AGENT_SCHEMA = T.StructType([
+    T.StructField("entry_id", T.LongType(), False),
+    T.StructField("user_agent", T.StringType(), False),
+    T.StructField("device_type", T.StringType(), True),
+    T.StructField("listed_at", T.TimestampNTZType(), False),
+])
+
 LANDING_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType(), False),
     T.StructField("line_no", T.IntegerType(), False),

@@ -1,8 +1,9 @@
-"""CSV hand-off of reports: export with a header and NULL for missing values, and read back.
+r"""CSV hand-off of reports: export with a header and NULL for missing values, and read back.
 
 Exports put a header line in every part file, write SQL null as ``NULL``, an
 empty string as an empty quoted field, timestamps as ``YYYY-MM-DD HH:MM:SS``,
-and escape quotes inside text by doubling them, so JSON samples survive.
+and escape quotes inside text by doubling them, so JSON samples survive. The
+text ``NULL`` itself is written as ``\NULL`` (``\NULL`` as ``\\NULL``, and so on).
 ``read_unescaped_export`` reads older exports whose JSON cells have unescaped
 inner quotes. No CSV quoting mode can split such lines reliably (a cell may
 contain ``", "``), but the JSON cell is always the last field: the leading
@@ -20,6 +21,14 @@ NULL_TEXT = "NULL"
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
+# Texts that a reader could take for a missing value, or for the written form of one.
+NULL_LIKE = r"\A\\*NULL\z"
+
+
+def _texts(schema: T.StructType) -> list[str]:
+    return [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
+
+
 def _csv_options() -> dict:
     return {
         "header": "true",
@@ -29,6 +38,7 @@ def _csv_options() -> dict:
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
         "escape": '"',
+        "lineSep": "\n",
         "timestampNTZFormat": CSV_TIMESTAMP_FORMAT,
         "timestampFormat": CSV_TIMESTAMP_FORMAT,
     }
@@ -36,14 +46,17 @@ def _csv_options() -> dict:
 
 def export_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as a CSV folder (one header line per part file)."""
-    df.write.mode("errorifexists").options(**_csv_options()).csv(path)
+    kept = {c: F.when(F.col(c).rlike(NULL_LIKE), F.concat(F.lit("\\"), F.col(c))).otherwise(F.col(c)) for c in _texts(df.schema)}
+    df.withColumns(kept).write.mode("errorifexists").options(**_csv_options()).csv(path)
 
 
 def read_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV export with an explicit schema (no inference)."""
     opts = _csv_options()
     opts.pop("emptyValue")
-    return spark.read.schema(schema).options(**opts).option("mode", "FAILFAST").option("multiLine", "true").csv(path)
+    read = spark.read.schema(schema).options(**opts).option("mode", "FAILFAST").option("multiLine", "true").csv(path)
+    return read.withColumns({c: F.when(F.col(c).rlike(NULL_LIKE), F.substr(F.col(c), F.lit(2))).otherwise(F.col(c))
+                             for c in _texts(schema)})
 
 
 # One leading field: NULL, a quoted text without quotes inside, or a bare token.

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagwatch.schema import CHECK_LOG_SCHEMA, EVENT_SCHEMA, LANDING_SCHEMA
+from tagwatch.schema import AGENT_SCHEMA, CHECK_LOG_SCHEMA, EVENT_SCHEMA, LANDING_SCHEMA
 
 EVENTS = "web_events"
 LANDING = "event_batches"
 CHECK_LOG = "qa_results"
+AGENTS = "agent_register"
 
 
 def table_location(folder: str, name: str) -> str:
@@ -37,3 +38,8 @@ def read_landing(spark: SparkSession, folder: str) -> DataFrame:
 def read_check_log(spark: SparkSession, folder: str) -> DataFrame:
     """The check-log history of a data folder."""
     return read_parquet(spark, table_location(folder, CHECK_LOG), CHECK_LOG_SCHEMA)
+
+
+def read_agents(spark: SparkSession, folder: str) -> DataFrame:
+    """The register of known user agents of a data folder."""
+    return read_parquet(spark, table_location(folder, AGENTS), AGENT_SCHEMA)
