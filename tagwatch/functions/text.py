@@ -115,26 +115,6 @@ def spelling_map(df: DataFrame, column: str, collation: str) -> DataFrame:
     return joined.select(spellings[column], F.col("canonical"))
 
 
-def canonicalize(df: DataFrame, column: str, collation: str, out: str | None = None,
-                 spellings: DataFrame | None = None) -> DataFrame:
-    """Add ``out`` (default: replace ``column``) holding the canonical spelling.
-
-    ``spellings`` may be given to canonicalise with a map built from a larger
-    table (for example all rows when ``df`` is a subset). Null stays null.
-    """
-    out = out or column
-    if is_binary(collation):
-        return df.withColumn(out, F.col(column))
-    m = spellings if spellings is not None else spelling_map(df, column, collation)
-    m = m.select(F.col(column).alias("_spelling"), F.col("canonical").alias("_canonical"))
-    joined = df.join(m, df[column] == m["_spelling"], "left")
-    exprs = [F.col("_canonical").alias(out) if c == out else df[c] for c in df.columns]
-    if out not in df.columns:
-        exprs.append(F.col("_canonical").alias(out))
-    return joined.select(*exprs)
-
-
-
 class LooseKeys:
     """Byte keys for loose equality: equal keys exactly when the texts are loosely equal.
 

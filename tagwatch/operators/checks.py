@@ -178,42 +178,15 @@ def run_checks(ev: DataFrame, rules: Sequence[Rule], as_of, first_id: Column | i
         "severity", "threshold_violations", "violations", "status", "sample_json")
 
 
-def event_violations(ev: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """One row per event and failed check: ``(id, check_name)``.
+def originals(ev: DataFrame, r: UniqueRule, columns: Sequence[str]) -> DataFrame:
+    """``columns`` of the row with the lowest ``id`` for every loosely grouped key; all other rows are surplus.
 
-    Row rules are evaluated on each row and exploded without a shuffle. For a
-    uniqueness rule every row of a repeated key except the one with the lowest
-    ``id`` is blamed; that needs the grouped keys joined back to the rows, a
-    shuffle join on the key that adaptive execution splits when one key is hot.
+    One aggregate finds them, so surplus rows can be counted by subtraction, without joining groups back to rows.
     """
-    rows = _row_rules(rules)
-    parts = []
-    if rows:
-        names = F.filter(F.array(*[F.when(r.flag, F.lit(r.name)) for _, r in rows]),
-                         lambda x: x.isNotNull())
-        parts.append(ev.select("id", F.explode(names).alias("check_name")))
-    for _, r in _unique_rules(rules):
-        parts.append(_surplus_rows(ev, r).select("id", F.lit(r.name).alias("check_name")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def _surplus_rows(ev: DataFrame, r: UniqueRule, extra: Sequence[str] = ()) -> DataFrame:
-    """Rows of repeated keys other than the lowest ``id``, with ``original_id``."""
-    keys = LooseKeys(ev, r.column, r.collation)
-    groups = duplicate_groups(ev, r.column, r.collation, keys).select(
-        F.col("_key").alias("_gkey"), F.col("min_id").alias("original_id"))
-    rows = keys.add(ev.where(F.col(r.column).isNotNull()).select("id", r.column, *extra), "_rkey")
-    return (rows.join(groups, rows["_rkey"] == groups["_gkey"])
-            .where(F.col("id") > F.col("original_id"))
-            .select("id", *extra, "original_id"))
-
-
-def surplus_rows(ev: DataFrame, r: UniqueRule, extra: Sequence[str] = ()) -> DataFrame:
-    """Public form of the surplus-row finder: ``(id, *extra, original_id)``."""
-    return _surplus_rows(ev, r, extra)
+    wanted = list(dict.fromkeys(["id", r.column, *columns]))
+    rows = LooseKeys(ev, r.column, r.collation).add(ev.where(F.col(r.column).isNotNull()).select(*wanted), "_key")
+    first = rows.groupBy("_key").agg(F.min(F.struct(*wanted)).alias("_first"))
+    return first.select(*[F.col("_first")[c].alias(c) for c in columns])
 
 
 def violations_by(ev: DataFrame, rules: Sequence[Rule], keys: Sequence[str]) -> DataFrame:
@@ -228,13 +201,14 @@ def violations_by(ev: DataFrame, rules: Sequence[Rule], keys: Sequence[str]) ->
     rows = _row_rules(rules)
     uniq = _unique_rules(rules)
     per_key = ev.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"),
-                                    *[F.count_if(r.flag).alias(f"_v{i}") for i, r in rows])
+                                    *[F.count_if(r.flag).alias(f"_v{i}") for i, r in rows],
+                                    *[F.count(r.column).alias(f"_v{i}") for i, r in uniq])
     for i, r in uniq:
-        d = (_surplus_rows(ev, r, extra=keys).groupBy(*keys)
-             .agg(F.count(F.lit(1)).alias(f"_v{i}"))
-             .select(*[F.col(k).alias(f"_k{j}") for j, k in enumerate(keys)], f"_v{i}"))
+        d = (originals(ev, r, keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("_kept"))
+             .select(*[F.col(k).alias(f"_k{j}") for j, k in enumerate(keys)], "_kept"))
         on = [per_key[k].eqNullSafe(d[f"_k{j}"]) for j, k in enumerate(keys)]
-        per_key = per_key.join(d, on, "left").drop(*[f"_k{j}" for j in range(len(keys))])
+        per_key = (per_key.join(d, on, "left").withColumn(f"_v{i}", F.col(f"_v{i}") - F.coalesce("_kept", F.lit(0)))
+                   .drop("_kept", *[f"_k{j}" for j in range(len(keys))]))
     entries = [F.struct(F.lit(i).alias("position"), F.lit(r.name).alias("check_name"),
                         F.coalesce(F.col(f"_v{i}"), F.lit(0)).cast("long").alias("violations"))
                for i, r in enumerate(rules, start=1)]

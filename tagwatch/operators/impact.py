@@ -5,7 +5,8 @@ itself. For repeated event ids every copy except the one with the lowest
 ``id`` is blamed; the repeated groups are aggregated once, materialised, and
 joined back to the rows on the loosely compared key (broadcast when measured
 small, otherwise a shuffle join that adaptive execution splits on hot keys).
-All measures here derive from that one flagged frame.
+Measures do not need to know which rows are bad, only how many, so they subtract
+the good rows instead (see ``weighted_events``).
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from tagwatch.config import PURCHASE, AuditSettings
 from tagwatch.functions.joins import broadcast_if_small, materialize
 from tagwatch.functions.numeric import percent
 from tagwatch.functions.text import LooseKeys, loose_eq, spelling_map
-from tagwatch.operators.checks import duplicate_groups
+from tagwatch.operators.checks import duplicate_groups, originals
 from tagwatch.operators.labels import LABEL, attach_canonical, label_column, label_map
 from tagwatch.operators.rules import Rule, RowRule, UniqueRule
 
@@ -83,17 +84,45 @@ def deduplicate(ev: DataFrame, column: str = "event_id", collation: str = "UNICO
             .select(*ev.columns))
 
 
+def weighted_events(ev: DataFrame, rules: Sequence[Rule], keep: Sequence[str] = ()) -> DataFrame:
+    """Rows of ``keep`` whose sums of ``_n`` and ``_bad`` count all events and the bad ones.
+
+    Every row with a key counts as bad at first. Then the first row of each key is taken off
+    again if it passes the row checks, which needs one aggregate by key and no join.
+    """
+    unique = [r for r in rules if isinstance(r, UniqueRule)]
+    if len(unique) > 1:
+        return flag_events(ev, rules, keep).select(*keep, F.lit(1).alias("_n"), F.col("_bad").cast("int").alias("_bad"))
+    fails = F.lit(False)
+    for r in rules:
+        if isinstance(r, RowRule):
+            fails = fails | r.flag
+    columns = list(dict.fromkeys(["id", *[r.column for r in unique], *keep]))
+    rows = ev.select(*columns, fails.alias("_fails"))
+    bad = F.col("_fails")
+    for r in unique:
+        bad = bad | F.col(r.column).isNotNull()
+    out = rows.select(*keep, F.lit(1).alias("_n"), bad.cast("int").alias("_bad"))
+    for r in unique:
+        good = originals(rows, r, [*keep, "_fails"]).where(~F.col("_fails"))
+        out = out.unionByName(good.select(*keep, F.lit(0).alias("_n"), F.lit(-1).alias("_bad")))
+    return out
+
+
+def _counts() -> list[Column]:
+    return [F.sum("_n").alias("total_events"), F.sum("_bad").alias("bad_events")]
+
+
 def _pct(bad: Column, total: Column) -> Column:
     return percent(bad, total)
 
 
 def quality_overview(ev: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Total events, bad events and percentage bad (null on an empty table)."""
-    flagged = flag_events(ev, rules)
-    return flagged.agg(F.count(F.lit(1)).alias("total_events"),
-                       F.count_if("_bad").alias("bad_events")) \
-        .select("total_events", "bad_events",
-                _pct(F.col("bad_events"), F.col("total_events")).alias("pct_bad"))
+    counted = weighted_events(ev, rules).agg(F.count_if(F.col("_n") == 1).alias("total_events"),
+                                             F.coalesce(F.sum("_bad"), F.lit(0)).alias("bad_events"))
+    return counted.select("total_events", "bad_events",
+                          _pct(F.col("bad_events"), F.col("total_events")).alias("pct_bad"))
 
 
 def calendar(ev: DataFrame, day: str = "event_date") -> DataFrame:
@@ -107,9 +136,7 @@ def calendar(ev: DataFrame, day: str = "event_date") -> DataFrame:
 
 def quality_by_day(ev: DataFrame, rules: Sequence[Rule], day: str = "event_date") -> DataFrame:
     """Total and bad events per calendar day; days without events give 0, 0 and null."""
-    flagged = flag_events(ev, rules, keep=("id", day))
-    per_day = flagged.groupBy(day).agg(F.count(F.lit(1)).alias("total_events"),
-                                       F.count_if("_bad").alias("bad_events"))
+    per_day = weighted_events(ev, rules, [day]).groupBy(day).agg(*_counts())
     cal = calendar(ev, day).select(F.col("calendar_date").alias(day))
     joined = cal.join(per_day, day, "left")
     total = F.coalesce(F.col("total_events"), F.lit(0)).cast("long")
@@ -118,17 +145,16 @@ def quality_by_day(ev: DataFrame, rules: Sequence[Rule], day: str = "event_date"
                          _pct(bad, total).alias("pct_bad"))
 
 
-def _labelled_flags(ev: DataFrame, rules: Sequence[Rule], collation: str, keep: Sequence[str]) -> DataFrame:
-    flagged = flag_events(ev, rules, keep=("id", "source_medium", *keep))
+def _labelled_counts(ev: DataFrame, rules: Sequence[Rule], collation: str, keep: Sequence[str]) -> DataFrame:
+    flagged = weighted_events(ev, rules, ["source_medium", *keep])
     mapping = None if collation.upper() == "UTF8_BINARY" else label_map(ev, collation)
     return attach_canonical(flagged, label_column(), collation, mapping, out="_label")
 
 
 def quality_by_channel(ev: DataFrame, rules: Sequence[Rule], collation: str) -> DataFrame:
     """Total and bad events per channel label."""
-    f = _labelled_flags(ev, rules, collation, ())
-    return f.groupBy("_label").agg(F.count(F.lit(1)).alias("total_events"),
-                                   F.count_if("_bad").alias("bad_events")) \
+    f = _labelled_counts(ev, rules, collation, ())
+    return f.groupBy("_label").agg(*_counts()) \
         .select(F.col("_label").alias(LABEL), "total_events", "bad_events",
                 _pct(F.col("bad_events"), F.col("total_events")).alias("pct_bad"))
 
@@ -136,9 +162,8 @@ def quality_by_channel(ev: DataFrame, rules: Sequence[Rule], collation: str) ->
 def quality_by_day_channel(ev: DataFrame, rules: Sequence[Rule], collation: str,
                            day: str = "event_date") -> DataFrame:
     """Total and bad events per (date, channel label) with at least one event."""
-    f = _labelled_flags(ev, rules, collation, (day,))
-    return f.groupBy(day, "_label").agg(F.count(F.lit(1)).alias("total_events"),
-                                        F.count_if("_bad").alias("bad_events")) \
+    f = _labelled_counts(ev, rules, collation, (day,))
+    return f.groupBy(day, "_label").agg(*_counts()) \
         .select(day, F.col("_label").alias(LABEL), "total_events", "bad_events",
                 _pct(F.col("bad_events"), F.col("total_events")).alias("pct_bad"))
 
@@ -151,8 +176,7 @@ def financial_impact(ev: DataFrame, rules: Sequence[Rule], settings: AuditSettin
     """
     s = settings
     purchase = F.coalesce(loose_eq("event_name", PURCHASE, s.collation), F.lit(False))
-    flagged = flag_events(ev, rules, keep=("id", "currency", "value", "event_name"))
-    p = flagged.where(purchase)
+    p = weighted_events(ev, rules, ["currency", "value", "event_name"]).where(purchase)
     cur_map = None
     if s.collation.upper() != "UTF8_BINARY":
         cur_map = materialize(spelling_map(ev.where(purchase).select(F.col("currency").alias("_spelling")),
@@ -161,10 +185,10 @@ def financial_impact(ev: DataFrame, rules: Sequence[Rule], settings: AuditSettin
     ok = F.coalesce((F.col("value") > 0) & (F.col("value") <= F.lit(s.max_purchase_value)), F.lit(False))
     money = "decimal(20,2)"
     return p.groupBy("_currency").agg(
-        F.count(F.lit(1)).alias("purchases"),
-        F.coalesce(F.sum(F.when(ok, F.col("value"))), F.lit(0)).cast(money).alias("purchase_value"),
-        F.count_if("_bad").alias("bad_purchases"),
-        F.coalesce(F.sum(F.when(ok & F.col("_bad"), F.col("value"))), F.lit(0)).cast(money)
+        F.sum("_n").alias("purchases"),
+        F.coalesce(F.sum(F.when(ok, F.col("value") * F.col("_n"))), F.lit(0)).cast(money).alias("purchase_value"),
+        F.sum("_bad").alias("bad_purchases"),
+        F.coalesce(F.sum(F.when(ok, F.col("value") * F.col("_bad"))), F.lit(0)).cast(money)
         .alias("bad_purchase_value")) \
         .select(F.col("_currency").alias("currency"), "purchases", "purchase_value", "bad_purchases",
                 "bad_purchase_value")

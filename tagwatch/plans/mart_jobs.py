@@ -107,9 +107,3 @@ def channel_mart_by_day(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
     snap.publish(by_day.repartitionByRange(writers, "event_date"), partition_by=("event_date",))
     out = snap.read()
     return out.select("event_date", *[c for c in out.columns if c != "event_date"])
-
-
-def mart_columns_with_date() -> list[str]:
-    return ["event_date", *MART_COLUMNS[:-1]]
-
-

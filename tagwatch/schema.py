@@ -103,8 +103,3 @@ MART_COLUMNS = [
     "all_records_by_source",
     "updated_at",
 ]
-
-
-def ddl(schema: T.StructType) -> str:
-    """The schema as a DDL string, for readers that take text."""
-    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)

@@ -79,7 +79,3 @@ def store_root(spark: SparkSession) -> str:
 def new_work_folder(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the store root for one job run."""
     return f"{store_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def table_path(root: str, name: str) -> str:
-    return os.path.join(root, name) if "://" not in root else f"{root}/{name}"

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tagwatch.config import parse_as_of
 from tagwatch.functions.joins import materialize
-from tagwatch.schema import EVENT_COLUMNS, EVENT_TEXT_LIMITS
+from tagwatch.schema import EVENT_TEXT_LIMITS
 
 # Amount text: optional minus, digits, optionally a point and one or two digits.
 VALUE_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
@@ -121,18 +121,10 @@ def batch_reject_summary(lines: DataFrame, as_of=None) -> DataFrame:
     ``accepted + rejected + repeated_lines = lines``; accepted and rejected count
     distinct line numbers.
     """
-    conformed = conform_events(lines, as_of).select("batch_id", "line_no", "reject_reason")
-    received = lines.groupBy("batch_id").agg(F.max("received_at").alias("received_at"),
-                                              F.count(F.lit(1)).alias("lines"))
-    per_line = conformed.groupBy("batch_id", "line_no").agg(
-        F.max(F.col("reject_reason").isNotNull()).alias("_rej"))
-    per_batch = per_line.groupBy("batch_id").agg(F.count(F.lit(1)).alias("_distinct"),
-                                                 F.count_if(~F.col("_rej")).alias("accepted"),
-                                                 F.count_if("_rej").alias("rejected"))
-    return received.join(per_batch, "batch_id").select(
-        "batch_id", "received_at", "lines", (F.col("lines") - F.col("_distinct")).alias("repeated_lines"),
-        "accepted", "rejected")
-
-
-def loaded_columns() -> list[str]:
-    return ["batch_id", "line_no", *EVENT_COLUMNS]
+    per_line = conform_events(lines, as_of, keep=("received_at",)).groupBy("batch_id", "line_no").agg(
+        F.max("received_at").alias("received_at"), F.count(F.lit(1)).alias("_copies"),
+        F.bool_or(F.col("reject_reason").isNotNull()).alias("_rejected"))
+    return per_line.groupBy("batch_id").agg(
+        F.max("received_at").alias("received_at"), F.sum("_copies").alias("lines"),
+        F.sum(F.col("_copies") - 1).alias("repeated_lines"),
+        F.count_if(~F.col("_rejected")).alias("accepted"), F.count_if("_rejected").alias("rejected"))

@@ -11,12 +11,13 @@ import shutil
 import tempfile
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tagwatch.config import AuditSettings
 from tagwatch.operators import checks, impact
 from tagwatch.operators.conversion import channel_summary
-from tagwatch.operators.rules import UniqueRule, default_rules
+from tagwatch.operators.rules import default_rules
 from tagwatch.sources.tables import read_events, read_landing
 from tagwatch.streaming import jobs as sj
 
@@ -74,8 +75,9 @@ def test_stream_duplicate_alerts_equal_batch(spark, split, work_dir):
     root, ev = split
     s = AuditSettings.of()
     got = sj.stream_duplicates(spark, root, work_dir, s, max_files=1)
-    rule = [r for r in default_rules(s) if isinstance(r, UniqueRule)][0]
-    want = checks.surplus_rows(ev, rule, extra=("event_id",)).select("id", "event_id", "original_id")
+    same_id = Window.partitionBy(F.collate("event_id", s.collation))
+    want = (ev.where(F.col("event_id").isNotNull()).select("id", "event_id", F.min("id").over(same_id).alias("original_id"))
+            .where("id > original_id"))
     _same(got, want)
 
 
