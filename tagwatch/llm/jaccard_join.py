@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from tagwatch.llm import common
 from tagwatch.llm.components import connected
 
-# Cells of the sketch that counts a set's shingles by hash.
-CELLS = 64
+# Cells of the sketch that counts a set's shingles by hash. More cells rule out more pairs before their texts are read.
+CELLS = 256
 # Cost of one expected chance candidate, in index rows, and the share of a text that unrelated texts may have in common.
 CANDIDATE_COST, SHARED_TEXT = 25.0, 0.5
 # Members of a bucket that one task compares with as many others.
