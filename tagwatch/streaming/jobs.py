@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tagwatch.config import DEFAULT_AS_OF, AuditSettings
 from tagwatch.functions.numeric import percent
@@ -316,45 +315,38 @@ def stream_ingest(spark: SparkSession, source: str, events: DataFrame, work: str
 
     Rejected lines go to a quarantine table. Ids are larger than every stored
     id and grow with later micro-batches; ``ingested_at`` is the time the batch
-    is stored. A line already loaded (same batch_id and line_no) is skipped, and
-    a replayed micro-batch is recognised by its id, so nothing loads twice.
+    is stored. A line already stored or set aside (same batch_id and line_no) is
+    skipped, so replaying a micro-batch that was written in part adds only its rest.
     """
     loaded_path = f"{work}/web_events"
     quarantine_path = f"{work}/quarantine_lines"
     base_max = events.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"]
 
-    stored = T.StructType([*LOADED_SCHEMA.fields, T.StructField("_stream_batch", T.LongType())])
-
-    def written(path: str, batch_id: int) -> bool:
-        return (path_exists(spark, path) and spark.read.schema("_stream_batch long").parquet(path)
-                .where(F.col("_stream_batch") == batch_id).limit(1).count() > 0)
+    def new_lines(lines: DataFrame, path: str) -> DataFrame:
+        lines, keys = lines.dropDuplicates(list(landing.LOAD_KEYS)), list(landing.LOAD_KEYS)
+        if not path_exists(spark, path):
+            return lines
+        return lines.join(spark.read.schema(LOADED_SCHEMA).parquet(path).select(*keys), keys, "left_anti")
 
     def handle(batch: DataFrame, batch_id: int):
-        if written(loaded_path, batch_id):
-            return
         conformed = landing.conform_events(batch, settings.as_of, keep=("received_at",)).persist()
-        if not written(quarantine_path, batch_id):
-            (conformed.where(F.col("reject_reason").isNotNull()).dropDuplicates(list(landing.LOAD_KEYS))
-             .drop("received_at").withColumn("_stream_batch", F.lit(batch_id).cast("long"))
-             .write.mode("append").parquet(quarantine_path))
-        accepted = conformed.where(F.col("reject_reason").isNull()).dropDuplicates(list(landing.LOAD_KEYS))
+        (new_lines(conformed.where(F.col("reject_reason").isNotNull()), quarantine_path)
+         .drop("received_at").write.mode("append").parquet(quarantine_path))
+        accepted = new_lines(conformed.where(F.col("reject_reason").isNull()), loaded_path)
         last = base_max
         if path_exists(spark, loaded_path):
-            prev = spark.read.schema(stored).parquet(loaded_path)
-            keys = prev.select(*landing.LOAD_KEYS)
-            accepted = accepted.join(keys, list(landing.LOAD_KEYS), "left_anti")
+            prev = spark.read.schema(LOADED_SCHEMA).parquet(loaded_path)
             last = max(last, prev.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"])
         numbered = landing.assign_ids(accepted.drop("reject_reason"), int(last) + 1)
         stored_at = F.current_timestamp().cast("timestamp_ntz")
         (numbered.withColumn("ingested_at", F.date_trunc("second", stored_at).cast("timestamp_ntz"))
-         .select(*LOADED).withColumn("_stream_batch", F.lit(batch_id).cast("long"))
-         .write.mode("append").partitionBy("event_date").parquet(loaded_path))
+         .select(*LOADED).write.mode("append").partitionBy("event_date").parquet(loaded_path))
         conformed.unpersist()
 
     _run(landing_stream(spark, source, max_files), handle, f"{work}/checkpoint", available_now)
     if not path_exists(spark, loaded_path):
         return spark.createDataFrame([], LOADED_SCHEMA)
-    return spark.read.schema(stored).parquet(loaded_path).select(*LOADED)
+    return spark.read.schema(LOADED_SCHEMA).parquet(loaded_path).select(*LOADED)
 
 
 # ---------------------------------------------------------------- registered jobs

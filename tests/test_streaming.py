@@ -155,3 +155,13 @@ def test_replayed_batch_publishes_an_output_that_was_lost(spark, split):
         os.remove(crc)
     got = sj.stream_verdicts(spark, root, work, s, max_files=1)
     _same(got, checks.verdicts(ev, default_rules(s)).select(*checks.VERDICT_COLUMNS))
+
+
+def test_stream_ingest_completes_a_batch_written_in_part(spark, sf_small, work_dir):
+    whole = sj.stream_events_ingest(spark, sf_small, work=f"{work_dir}/whole")
+    part = f"{work_dir}/part"
+    whole.where("line_no % 2 = 0").write.partitionBy("event_date").parquet(f"{part}/web_events")
+    got = sj.stream_events_ingest(spark, sf_small, work=part)
+    lines = sorted((r.batch_id, r.line_no) for r in got.collect())
+    assert lines == sorted((r.batch_id, r.line_no) for r in whole.collect())
+    assert got.select("id").distinct().count() == len(lines)
