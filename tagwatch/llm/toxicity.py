@@ -4,6 +4,8 @@ Labelled texts give every word its log-odds of occurring in toxic rather than cl
 smoothed by a Dirichlet prior; words without clear evidence share one small negative score.
 A linear-time scan then finds every maximal-scoring run of words in a text, and extreme-value
 statistics turn a run's score into the chance that clean text of that length holds one as strong.
+How much evidence makes a text toxic is learnt from labelled texts, each judged by what the others
+teach: a word that only looks toxic because of the text at hand does not count there.
 """
 
 from __future__ import annotations
@@ -21,12 +23,12 @@ from pyspark.sql import functions as F
 from tagwatch.llm import common
 
 WORD = re.compile(r"[^\W_]+")
-# Dirichlet pseudo-count of each word on both sides.
-PRIOR = 0.5
+# Dirichlet pseudo-count of each word, spread over both sides like the texts: a word of few texts stays near zero.
+PRIOR = 1.0
 # Standard errors by which a word's log-odds must exceed zero to become a term.
-CLEAR = 3.3
-# Log-odds of a term at least, about 55 times likelier in toxic texts: words that merely lean would add up in long texts.
-STRONG = 4.0
+CLEAR = 3.0
+# Log-odds of a term at least, about 7 times likelier in toxic texts: words that merely lean would add up in long texts.
+STRONG = 2.0
 # Terms in a model at most, the clearest ones first. This bounds what every task holds.
 MAX_TERMS = 100_000
 # Score of a word that is not a term: how fast a passage fades between terms.
@@ -38,9 +40,13 @@ BATCH_ROWS = 2_000
 
 @dataclass(frozen=True)
 class TermModel:
-    """Log-odds by term; ``scale`` (lambda) and ``density`` (K) of the extreme-value law of clean text."""
+    """Log-odds by term; ``scale`` (lambda) and ``density`` (K) of the extreme-value law of clean text.
 
-    scores: dict[str, float]
+    A term has three scores: from all labelled texts, with one clean text left out, and with one
+    toxic text left out. A score of zero means that the word is no term then.
+    """
+
+    scores: dict[str, tuple[float, float, float]]
     scale: float
     density: float
 
@@ -78,13 +84,23 @@ def fit(labelled: DataFrame, max_terms: int = MAX_TERMS) -> TermModel:
     toxic, clean = sizes["toxic"], sizes["all"] - sizes["toxic"]
     if not toxic or not clean:
         return TermModel({}, 1.0, 1.0)
-    odds = (F.log((F.col("toxic") + PRIOR) / (toxic + 2 * PRIOR)) - F.log((F.col("clean") + PRIOR) / (clean + 2 * PRIOR)))
-    error = F.sqrt(1 / (F.col("toxic") + PRIOR) + 1 / (F.col("clean") + PRIOR))
-    terms = (word_counts(labelled).select("word", "clean", odds.alias("odds"), (odds / error).alias("z"))
-             .where((F.col("z") >= CLEAR) & (F.col("odds") >= STRONG)).orderBy(F.desc("z"), "word").limit(max_terms).collect())
+    on_toxic = PRIOR * toxic / (toxic + clean)
+    on_clean = PRIOR - on_toxic
+
+    def measure(less_toxic: int, less_clean: int) -> tuple[Column, Column]:
+        t = F.greatest(F.col("toxic") - less_toxic, F.lit(0)) + on_toxic
+        c = F.greatest(F.col("clean") - less_clean, F.lit(0)) + on_clean
+        odds = F.log(t / (toxic + on_toxic)) - F.log(c / (clean + on_clean))
+        z = odds / F.sqrt(1 / t + 1 / c)
+        return F.when((z >= CLEAR) & (odds >= STRONG), odds).otherwise(0.0), z
+
+    (full, z), (no_clean, _), (no_toxic, _) = measure(0, 0), measure(0, 1), measure(1, 0)
+    terms = (word_counts(labelled)
+             .select("word", "clean", full.alias("full"), no_clean.alias("no_clean"), no_toxic.alias("no_toxic"), z.alias("z"))
+             .where("greatest(full, no_clean, no_toxic) > 0").orderBy(F.desc("z"), "word").limit(max_terms).collect())
     words_per_text = max(1.0, sizes["chars"] / 6)
-    chance = [((r["clean"] + PRIOR) / (clean + 2 * PRIOR) / words_per_text, r["odds"]) for r in terms]
-    return TermModel({r["word"]: r["odds"] for r in terms}, _scale(chance), 1 / words_per_text)
+    chance = [((r["clean"] + on_clean) / (clean + PRIOR) / words_per_text, r["full"]) for r in terms if r["full"]]
+    return TermModel({r["word"]: (r["full"], r["no_clean"], r["no_toxic"]) for r in terms}, _scale(chance), 1 / words_per_text)
 
 
 def _scale(chance: list[tuple[float, float]]) -> float:
@@ -138,6 +154,9 @@ def evidence(scores: list[float], n_words: int, model: TermModel) -> float:
 def passages(docs: DataFrame, model: TermModel, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """Per input row: ``evidence`` (minus the log of its chance expectation), ``n_words`` and significant ``passages``.
 
+    ``evidence_if_clean`` and ``evidence_if_toxic`` are the evidence that is left when the text itself
+    taught the model as a clean or a toxic one, and that lesson is taken back.
+
     A passage is (first word, last word, score), significant when clean text of that length
     is expected to hold fewer than one run as strong. Null and empty texts, and texts without
     terms, have null evidence. Repeated rows are scored one by one.
@@ -150,21 +169,24 @@ def passages(docs: DataFrame, model: TermModel, id_col: str = "doc_id", text: st
         m = TermModel(*shared.value)
         terms = m.scores
         for b in _slices(batches):
-            scores, sizes, found = [], [], []
+            scores, sizes, found = ([], [], []), [], []
             for t in b.column(1).to_pylist():
                 words = WORD.findall((t or "").lower())
-                runs = maximal_segments([(i, terms[w]) for i, w in enumerate(words) if w in terms])
-                scores.append(evidence([r[2] for r in runs], len(words), m) if runs else None)
+                hits = [(i, terms[w]) for i, w in enumerate(words) if w in terms]
+                full, *left = (maximal_segments([(i, s[k]) for i, s in hits if s[k]]) for k in range(3))
+                for out, runs in zip(scores, (full, *left)):
+                    out.append(evidence([r[2] for r in runs], len(words), m) if runs else None)
                 sizes.append(len(words))
-                found.append([{"first": a, "last": z, "score": s} for a, z, s in runs
+                found.append([{"first": a, "last": z, "score": s} for a, z, s in full
                               if m.density * len(words) * math.exp(-m.scale * s) < 1])
             yield pa.RecordBatch.from_arrays(
-                [b.column(0), pa.array(scores, pa.float64()), pa.array(sizes, pa.int32()), pa.array(found, pa.list_(passage))],
-                [id_col, "evidence", "n_words", "passages"])
+                [b.column(0), *(pa.array(x, pa.float64()) for x in scores), pa.array(sizes, pa.int32()),
+                 pa.array(found, pa.list_(passage))],
+                [id_col, "evidence", "evidence_if_clean", "evidence_if_toxic", "n_words", "passages"])
 
     return docs.select(F.col(id_col), F.col(text)).mapInArrow(
-        scan, f"`{id_col}` {schema.dataType.simpleString()}, evidence double, n_words int, "
-              "passages array<struct<first:int,last:int,score:double>>")
+        scan, f"`{id_col}` {schema.dataType.simpleString()}, evidence double, evidence_if_clean double, "
+              "evidence_if_toxic double, n_words int, passages array<struct<first:int,last:int,score:double>>")
 
 
 def held_out(doc_id: Column) -> Column:
@@ -184,38 +206,58 @@ def labelled_documents(docs: DataFrame, labels: DataFrame, label: str, most: int
     return docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").select("text", label)
 
 
+def logistic_curve(points: list[tuple[float, int, int]]) -> tuple[float, float]:
+    """Shift and slope of the likeliest curve through (evidence, toxic texts, all texts), by Newton steps that never lose ground."""
+    def loss(shift: float, slope: float) -> float:
+        total = shift * shift / 50 + (slope - 1) ** 2 / 2  # a mild pull towards shift 0 and slope 1
+        for x, toxic, n in points:
+            at = shift + slope * x
+            total += n * (max(at, 0.0) + math.log1p(math.exp(-abs(at)))) - toxic * at
+        return total
+
+    shift, slope = 0.0, 1.0
+    least = loss(shift, slope)
+    for _ in range(50):
+        g0, g1, h00, h01, h11 = -shift / 25, 1 - slope, 1 / 25, 0.0, 1.0
+        for x, toxic, n in points:
+            p = 1 / (1 + math.exp(-max(-30.0, min(30.0, shift + slope * x))))
+            g0, g1, w = g0 + toxic - n * p, g1 + x * (toxic - n * p), n * p * (1 - p)
+            h00, h01, h11 = h00 + w, h01 + x * w, h11 + x * x * w
+        det = h00 * h11 - h01 * h01
+        d0, d1, step = (g0 * h11 - g1 * h01) / det, (g1 * h00 - g0 * h01) / det, 1.0
+        while step > 1e-9 and loss(shift + step * d0, slope + step * d1) >= least:
+            step /= 2
+        if step <= 1e-9:
+            break
+        shift, slope = shift + step * d0, slope + step * d1
+        least = loss(shift, slope)
+    return shift, max(0.05, slope)
+
+
 def calibrate(scored: DataFrame, labels: DataFrame) -> Column:
     """The probability that a text is toxic given its ``evidence``, learnt from the labels that may teach.
 
     Texts with evidence follow a logistic curve over whole units of it, which starts from a slope
-    of one: evidence is a log-likelihood. Only the counts per unit come to the driver.
+    of one: evidence is a log-likelihood. A labelled text counts with the evidence that the other
+    texts give it. Only the counts per unit come to the driver.
     """
     known = (labels.where(F.col("toxic").isin(0, 1) & ~held_out(F.col("doc_id")))
              .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
-    unit = F.round(F.least(F.greatest("evidence", F.lit(-50.0)), F.lit(50.0))).alias("unit")
+    own = F.when(F.col("toxic") == 1, F.col("evidence_if_toxic")).otherwise(F.col("evidence_if_clean"))
+    unit = F.when(own.isNotNull(), F.round(F.least(F.greatest(own, F.lit(-50.0)), F.lit(50.0)))).alias("unit")
     counts = (scored.join(known, "doc_id").groupBy(unit)
               .agg(F.sum("toxic").alias("toxic"), F.count(F.lit(1)).alias("all")).collect())
     plain = [(r["toxic"], r["all"]) for r in counts if r["unit"] is None]
     rest = min(0.49, (sum(t for t, _ in plain) + 0.5) / (sum(n for _, n in plain) + 10))
-    shift, slope = 0.0, 1.0
-    points = [(r["unit"], r["toxic"], r["all"]) for r in counts if r["unit"] is not None]
-    for _ in range(50):
-        g0, g1, h00, h01, h11 = -shift / 25, 1 - slope, 1 / 25, 0.0, 1.0  # a mild pull towards shift 0 and slope 1
-        for x, toxic, n in points:
-            p = 1 / (1 + math.exp(-max(-30.0, min(30.0, shift + slope * x))))
-            g0, g1, w = g0 + toxic - n * p, g1 + x * (toxic - n * p), n * p * (1 - p)
-            h00, h01, h11 = h00 + w, h01 + x * w, h11 + x * x * w
-        det = h00 * h11 - h01 * h01
-        shift += max(-2.0, min(2.0, (g0 * h11 - g1 * h01) / det))
-        slope = max(0.05, slope + max(-0.5, min(0.5, (g1 * h00 - g0 * h01) / det)))
+    shift, slope = logistic_curve([(r["unit"], r["toxic"], r["all"]) for r in counts if r["unit"] is not None])
     chance = 1 / (1 + F.exp(-(F.lit(shift) + F.lit(slope) * F.col("evidence"))))
-    return F.coalesce(F.greatest(chance, F.lit(rest)), F.lit(rest))
+    return F.when(F.col("evidence").isNull(), F.lit(rest)).otherwise(F.greatest(chance, F.lit(rest)))
 
 
 def score(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``passages`` of every row with a ``score`` from 0 to 1, learnt from those rows that have a label."""
     found = common.store(passages(docs, fit(labelled_documents(docs, labels, "toxic"))), "toxic-passages")
-    return found.withColumn("score", calibrate(found, labels))
+    return found.withColumn("score", calibrate(found, labels)).drop("evidence_if_clean", "evidence_if_toxic")
 
 
 def score_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,6 +44,11 @@ def sf_mid() -> str:
     return os.path.join(data_root(), "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def sf_large() -> str:
+    return os.path.join(data_root(), "sf0.1")
+
+
 @pytest.fixture()
 def work_dir() -> str:
     return tempfile.mkdtemp(prefix="tagwatch-work-")

@@ -109,6 +109,16 @@ def test_toxicity_on_held_out_documents(spark, sf_mid):
     assert out.where("predicted = 0").count() >= 0.95 * out.count()
 
 
+def test_toxicity_finds_held_out_toxic_documents_in_every_language(spark, sf_large):
+    docs = spark.read.parquet(os.path.join(sf_large, "documents.parquet")).select("doc_id", "lang")
+    labels = spark.read.parquet(os.path.join(sf_large, "labels.parquet"))
+    out = toxicity.score_documents(spark, sf_large).join(labels, "doc_id").join(docs, "doc_id").where("held_out").toPandas()
+    found = out[out["toxic"] == 1].groupby("lang")["predicted"].mean()
+    assert set(found.index) == {"de", "en", "es", "fr"}
+    assert found.min() >= 0.8
+    assert out[out["toxic"] == 0]["predicted"].mean() <= 0.01
+
+
 def test_toxicity_without_labels_or_texts(docs, spark):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     assert toxicity.score(docs, none).where("score >= 0.5").count() == 0
