@@ -22,21 +22,22 @@ VOID = set("area base br col embed hr img input link meta source track wbr".spli
 BLOCKS = set("address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form "
              "h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
 # Elements that never hold article text.
-LEFT_OUT = set("head script style noscript template iframe object svg canvas nav footer aside form button select textarea menu dialog".split())
+LEFT_OUT = set("head script style noscript template iframe object svg canvas nav footer aside button select textarea menu dialog".split())
 # Words in a class, id or role that mark menus, notices, adverts and reader comments.
 MARKED = set("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer "
              "header menu modal nav navbar navigation newsletter notice popup promo related search share sharing sidebar "
              "social sponsor sponsored subscribe toolbar widget".split())
+COMMENTS = {"comment", "comments", "disqus"}
 # An opening tag on the left ends an open element on the right.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 BATCH_ROWS = 500
 
 
 class Node:
-    __slots__ = ("tag", "parent", "children", "skip", "chars", "tags", "link_chars", "link_tags", "density")
+    __slots__ = ("tag", "parent", "children", "skip", "marks", "chars", "tags", "link_chars", "link_tags", "density")
 
-    def __init__(self, tag: str, parent: Node | None, skip: bool):
-        self.tag, self.parent, self.skip = tag, parent, skip
+    def __init__(self, tag: str, parent: Node | None, skip: bool, marks: set[str] = frozenset()):
+        self.tag, self.parent, self.skip, self.marks = tag, parent, skip, marks
         self.children: list[Node | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = 0.0
@@ -50,6 +51,7 @@ class Page(HTMLParser):
         self.root = self.at = Node("html", None, False)
         self.feed(html)
         self.close()
+        _drop_marked(self.root)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "body"):
@@ -58,7 +60,7 @@ class Page(HTMLParser):
             self._end("p", {"button", "table"})
         for other in ENDS.get(tag, ()):
             self._end(other, {"ul", "ol", "dl", "table"})
-        node = Node(tag, self.at, self._left_out(tag, attrs))
+        node = Node(tag, self.at, self._left_out(tag, attrs), self._marks(tag, attrs))
         self.at.children.append(node)
         if tag not in VOID:
             self.at = node
@@ -71,10 +73,13 @@ class Page(HTMLParser):
             inside = inside.parent
         if tag == "header":  # an article's own header holds its title
             return inside.tag != "article"
-        if tag in ("article", "main", "h1", "p"):
-            return False
+        return tag not in ("article", "main", "h1", "p") and any(k == "hidden" for k, _ in attrs)
+
+    def _marks(self, tag: str, attrs: list[tuple[str, str | None]]) -> set[str]:
+        if tag == "form":
+            return {"form"}
         names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
-        return any(k == "hidden" for k, _ in attrs) or bool(names and MARKED & set(re.split(r"[^a-z]+", names)))
+        return MARKED & set(re.split(r"[^a-z]+", names)) if names and tag not in ("article", "main", "h1", "p") else set()
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -95,6 +100,40 @@ class Page(HTMLParser):
         self.at.children.append(data)
 
 
+def _length(text: str) -> int:
+    return len(text) - text.count(" ") - text.count("\n")
+
+
+def _drop_marked(root: Node) -> None:
+    """Leave out marked elements and forms, except those around the article: they are only wrappers.
+
+    A wrapper holds the longest <article> or <main> or, on pages without these, most of the text outside links.
+    Adverts and comments can be longer than the article, so beside an article or main part they stay out.
+    """
+    order, stack = [], [(root, False)]
+    while stack:
+        node, in_comments = stack.pop()
+        in_comments = in_comments or bool(node.marks & COMMENTS)
+        order.append((node, in_comments))
+        stack += [(c, in_comments) for c in node.children if isinstance(c, Node) and not c.skip]
+    if not any(n.marks for n, _ in order):
+        return
+    size: dict[Node, int] = {}
+    for n, _ in reversed(order):
+        size[n] = 0 if n.tag == "a" else sum(_length(c) if isinstance(c, str) else size.get(c, 0) for c in n.children)
+    parts = [(n, c) for n, c in order if n.tag in ("article", "main")]
+    parts = [n for n, c in parts if not c] or [n for n, _ in parts]
+    around = set()
+    for tag in ("article", "main"):
+        node = max((n for n in parts if n.tag == tag), key=size.get, default=None)
+        while node:
+            around.add(node)
+            node = node.parent
+    for n, _ in order:
+        most = not parts and 2 * size[n] > size[root]
+        n.skip = bool(n.marks) and n not in around and not most
+
+
 def _count(root: Node) -> list[Node]:
     """Fill in the counts of every kept element, without recursion; the elements come back parents first."""
     order, stack = [], [root]
@@ -105,7 +144,7 @@ def _count(root: Node) -> list[Node]:
     for node in reversed(order):
         for c in node.children:
             if isinstance(c, str):
-                node.chars += len(c) - c.count(" ") - c.count("\n")
+                node.chars += _length(c)
             elif not c.skip:
                 node.chars += c.chars
                 node.tags += c.tags + 1

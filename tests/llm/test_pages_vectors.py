@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import pytest
 
 from tagwatch.llm import hnsw, html_text, quality_classifier, warc
 
@@ -20,6 +21,20 @@ def test_page_text_is_the_article_alone():
         "The & title\nFirst paragraph of the story, long enough to count as text.\nSecond one goes on for a while too.\npoint")
 
 
+@pytest.mark.parametrize("wrapper", ['div class="has-sidebar"', 'div id="page-header-fixed"', 'div class="comments-open"', "form"])
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_a_marked_wrapper_does_not_hide_the_article(wrapper, tag):
+    story = "".join(f"<p>Paragraph {i} of a story that goes on for quite a while.</p>" for i in range(5))
+    comments = '<div id="comments">' + "<article><p>Nice read, thank you!</p></article>" * 3 + "</div>" if tag != "div" else ""
+    page = f'<{wrapper}><div class="menu">Home</div><{tag}>{story}</{tag}>{comments}</{wrapper.split()[0]}>'
+    assert html_text.extract_text(page).split("\n") == [f"Paragraph {i} of a story that goes on for quite a while." for i in range(5)]
+
+
+def test_comments_longer_than_the_article_stay_out():
+    page = "<article><p>A short story with a few words.</p></article><div id=comments>" + "<p>I have much more to say about this.</p>" * 20 + "</div>"
+    assert html_text.extract_text(page) == "A short story with a few words."
+
+
 def test_pages_without_text_and_unclosed_pages(spark):
     odd = [None, "", "   ", "plain words", "<p>cut off &am", "<" * 50, "<div>" * 3000 + "deep", "<script>never closed"]
     rows = spark.createDataFrame([(i, None, h) for i, h in enumerate(odd)], "page_id long, url string, html string")
