@@ -2,7 +2,8 @@
 
 Every element of a page gets its characters per tag, adjusted for how much of its text is links.
 The part whose children's densities add up to the most, among elements at least as dense as the
-sparsest on the path from the page's densest element to its body, is the article.
+sparsest on the path from the page's densest element to its body, is the article, together with
+equally dense parts beside it.
 """
 
 from __future__ import annotations
@@ -177,7 +178,27 @@ def main_part(root: Node) -> Node:
     # An inline element or a single block is part of the article around it.
     while best.parent and (best.tag not in BLOCKS or best.tag in ("p", "li", "h1", "h2", "h3", "blockquote", "pre")):
         best = best.parent
-    return best
+    return _whole(best, least)
+
+
+def _whole(part: Node, least: float) -> Node:
+    """The element that also holds the other parts of the same article.
+
+    That is the <article> around the part or, without one, the outermost element that adds a part
+    of at least the density ``least`` and more text than links.
+    """
+    node = part
+    while node and node.tag != "article":
+        node = node.parent
+    if node:
+        return node
+    below, node = part, part.parent
+    while node:
+        dense = any(isinstance(c, Node) and c is not below and not c.skip and c.density >= least and c.chars for c in node.children)
+        if dense and 2 * (node.link_chars - part.link_chars) < node.chars - part.chars:
+            part = node
+        below, node = node, node.parent
+    return part
 
 
 def text_of(part: Node) -> str:

@@ -21,6 +21,15 @@ def test_page_text_is_the_article_alone():
         "The & title\nFirst paragraph of the story, long enough to count as text.\nSecond one goes on for a while too.\npoint")
 
 
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_an_article_of_uneven_sections_is_whole(tag):
+    sections = [[f"{name}{i} " + "word " * (size // 5) for i in range(8)] for name, size in (("a", 900), ("b", 300), ("c", 300))]
+    inner = "".join("<section>" + "".join(f"<p>{p}</p>" for p in s) + "</section>" for s in sections)
+    menu = "".join(f"<li><a href={i}>Shop {i}</a></li>" for i in range(30))
+    page = f"<body><div><ul>{menu}</ul></div><{tag}><h1>The title</h1>{inner}</{tag}><div>All rights reserved by the shop</div></body>"
+    assert html_text.extract_text(page).split("\n") == ["The title", *(p.strip() for s in sections for p in s)]
+
+
 @pytest.mark.parametrize("wrapper", ['div class="has-sidebar"', 'div id="page-header-fixed"', 'div class="comments-open"', "form"])
 @pytest.mark.parametrize("tag", ["article", "main", "div"])
 def test_a_marked_wrapper_does_not_hide_the_article(wrapper, tag):
