@@ -28,6 +28,9 @@ VOCABULARY = "word_bpe_49k.json"
 BATCH_ROWS = 1_000
 # Words in a task's table at most, after which it starts anew, and words encoded at a time.
 TABLE_WORDS, CHUNK_WORDS = 500_000, 10_000
+# An ASCII capital before a combining mark. The tokenizer composes the two before it lowers case, and not every
+# composed small letter has a capital, so lowering case first could give other pieces.
+MARKED_CAPITAL = re.compile(rb"[A-Z][\x80-\xff]*[\xcc\xcd]")
 LAST_MARK = re.compile(rb"(?<=[a-z0-9])([.,])(?=[ \n]|\Z)")
 
 
@@ -67,10 +70,11 @@ def split_words(text: bytes | None) -> list[bytes]:
     """Words whose codes, one after the other, are those of the text.
 
     The vocabulary knows lower case only, and a full stop or comma that ends a word is a piece of its
-    own, so both can be settled before words are compared. Texts that may hold special tokens are left as they are.
+    own, so both can be settled before words are compared. Texts that may hold special tokens, or capitals
+    with combining marks, are left as they are.
     """
     text = text or b""
-    return text.split() if b"<|" in text else LAST_MARK.sub(rb" \1", text.lower()).split()
+    return text.split() if b"<|" in text or MARKED_CAPITAL.search(text) else LAST_MARK.sub(rb" \1", text.lower()).split()
 
 
 def take_words(ids: np.ndarray, starts: np.ndarray, positions: np.ndarray) -> np.ndarray:

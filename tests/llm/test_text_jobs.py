@@ -130,7 +130,8 @@ def test_bpe_equals_the_tokenizer_on_whole_texts(docs, spark):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY)
     whole = Tokenizer.from_file(path)
-    odd = ["it's a DOG's", "x<|endoftext|>y  <|startoftext|>", "a b c \x1c\x85", "Σίσυφος 日本語 é", "a\u0000b"]
+    odd = ["it's a DOG's", "x<|endoftext|>y  <|startoftext|>", "a b c \x1c\x85", "Σίσυφος 日本語 é", "a\u0000b",
+           "J\u030c", "H\u0331", "T\u0308", "W\u030a", "Y\u030a", "A word. J\u0323\u030cA. And, more"]
     rows = spark.createDataFrame([(100 + i, t) for i, t in enumerate(odd)], "doc_id long, text string").union(docs.select("doc_id", "text"))
     texts = {r["doc_id"]: r["text"] or "" for r in rows.collect()}
     found = bpe.decode(bpe.encode(rows, path), path)
