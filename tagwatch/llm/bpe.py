@@ -108,6 +108,18 @@ def encode(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text: str =
     return rows.mapInArrow(encoder(vocabulary, id_col), f"`{id_col}` {kind}, ids array<int>")
 
 
+def count_tokens(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text: str = "text") -> DataFrame:
+    """``n_tokens`` of every text, 0 for null and empty ones. The ids never leave the task."""
+    rows, kind = _bytes(docs, id_col, text)
+    coded = encoder(vocabulary, id_col)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in coded(batches):
+            yield pa.RecordBatch.from_arrays([b.column(0), b.column(1).value_lengths().cast(pa.int64())], [id_col, "n_tokens"])
+
+    return rows.mapInArrow(count, f"`{id_col}` {kind}, n_tokens long")
+
+
 def _bytes(docs: DataFrame, id_col: str, text: str) -> tuple[DataFrame, str]:
     """Ids and texts, with the ids' type. As bytes, words split at ASCII white space only; the rest is the tokenizer's to judge."""
     rows = docs.select(F.col(id_col), F.col(text).cast("binary").alias("_text"))
@@ -154,8 +166,12 @@ def round_trip(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text: s
     return rows.mapInArrow(lambda batches: back(there(batches)), f"`{id_col}` {kind}, {DECODED}")
 
 
+def vocabulary_path(tokenizers: str | None = None) -> str:
+    """The vocabulary in the folder ``tokenizers``, which defaults to TOKENIZER_DIR."""
+    return os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], VOCABULARY)
+
+
 def round_trip_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Encode and decode every document; digests of both results. ``tokenizers`` defaults to TOKENIZER_DIR."""
-    vocabulary = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], VOCABULARY)
-    out = round_trip(common.read(spark, folder, "documents"), vocabulary)
+    out = round_trip(common.read(spark, folder, "documents"), vocabulary_path(tokenizers))
     return out.select("doc_id", "n_tokens", "ids_sha256", F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))

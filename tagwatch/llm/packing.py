@@ -1,11 +1,11 @@
 """Variable-capacity best-fit packing of documents into training sequences.
 
 Several sequence lengths are permitted. For each new sequence, every length that holds the longest
-piece left is filled best-fit, and the one with the least cost per byte of content is kept. At the
+piece left is filled best-fit, and the one with the least cost per token of content is kept. At the
 end a sequence shrinks to the shortest permitted length that holds its contents.
 
-Lengths are UTF-8 bytes: a byte-level tokenizer never makes more tokens of a text than it has bytes,
-so no sequence can overflow. Only lengths are moved and packed, never texts.
+Lengths are tokens of the BPE vocabulary, so a sequence is as full as training sees it and long texts
+are cut between tokens. Only lengths are moved and packed, never texts.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagwatch.llm import common
+from tagwatch.llm import bpe, common
 
 CAPACITIES = (2_048, 4_096, 8_192, 16_384)
 # Sequence length at which attention costs as much as everything else.
@@ -93,17 +93,17 @@ def pack_lengths(lengths: np.ndarray, capacities: Sequence[int] = CAPACITIES) ->
 
 
 def pack(docs: DataFrame, capacities: Sequence[int] = CAPACITIES, id_col: str = "doc_id", text: str = "text",
-         group_rows: int = GROUP_ROWS) -> DataFrame:
-    """Where every byte of every text goes: one row per piece with its sequence, offset and the sequence's capacity.
+         group_rows: int = GROUP_ROWS, vocabulary: str | None = None) -> DataFrame:
+    """Where every token of every text goes: one row per piece with its sequence, offset and the sequence's capacity.
 
     A text longer than the largest capacity is cut into pieces of that length and a rest; ``start``
-    and ``length`` give a piece's bytes. Null and empty texts take no room: one piece of
-    length 0. Repeated rows are packed each for itself.
+    and ``length`` give a piece's tokens. Null and empty texts take no room: one piece of
+    length 0. Repeated rows are packed each for itself. ``vocabulary`` defaults to that in TOKENIZER_DIR.
     """
     capacities = sorted(capacities)
     most = capacities[-1]
     pieces = common.store(
-        docs.select(F.col(id_col).alias("id"), F.coalesce(F.octet_length(text), F.lit(0)).alias("size"))
+        bpe.count_tokens(docs, vocabulary or bpe.vocabulary_path(), id_col, text).toDF("id", "size")
         .select("id", "size", F.explode(F.expr(f"sequence(0, greatest(size - 1, 0) DIV {most})")).alias("piece"))
         .selectExpr("id", "CAST(piece AS INT) AS piece", f"CAST(piece * {most} AS BIGINT) AS start",
                     f"CAST(least(size - piece * {most}, {most}) AS BIGINT) AS length"), "pieces")
@@ -126,5 +126,5 @@ def pack(docs: DataFrame, capacities: Sequence[int] = CAPACITIES, id_col: str =
 
 
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's place in training sequences of 2 to 16 KiB."""
+    """Every document's place in training sequences of 2,048 to 16,384 tokens."""
     return pack(common.read(spark, folder, "documents"))

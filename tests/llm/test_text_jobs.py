@@ -142,12 +142,16 @@ def test_bpe_equals_the_tokenizer_on_whole_texts(docs, spark):
         assert r["decoded"] == whole.decode(ids, skip_special_tokens=False)
 
 
-def test_every_byte_is_packed_once_without_overflow(docs):
+def test_every_token_is_packed_once_without_overflow(docs):
+    from tokenizers import Tokenizer
+
+    whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY))
     rows = packing.pack(docs, capacities=(64, 256, 1024)).toPandas()
     used = rows.groupby("sequence_id").agg(used=("length", "sum"), capacity=("capacity", "first"))
     assert (used["used"] <= used["capacity"]).all()
-    texts = [len((t or "").encode()) for t in made_up_texts()]
-    assert rows["length"].sum() == sum(texts) + 3
+    texts = [len(whole.encode(t or "", add_special_tokens=False).ids) for t in made_up_texts()]
+    for i, size in enumerate(texts):
+        assert rows.loc[rows["doc_id"] == i, "length"].sum() == size * (2 if i == 3 else 1)  # document 3 is there twice
     long = rows[rows["doc_id"] == texts.index(max(texts))].sort_values("piece")
     assert (long["start"].to_numpy()[1:] == (long["start"] + long["length"]).to_numpy()[:-1]).all()
     assert packing.pack(docs.limit(0)).count() == 0
