@@ -1,8 +1,9 @@
 """Variable-capacity best-fit packing of documents into training sequences.
 
-Several sequence lengths are permitted. For each new sequence, every length that holds the longest
-piece left is filled best-fit, and the one with the least cost per token of content is kept. At the
-end a sequence shrinks to the shortest permitted length that holds its contents.
+Several sequence lengths are permitted. Pieces are placed from the longest to the shortest, each in the
+open sequence that it leaves fullest. Where none has room, a new one opens with the permitted length that
+costs least per token of expected content. At the end a sequence shrinks to the shortest permitted length
+that holds its contents.
 
 Lengths are tokens of the BPE vocabulary, so a sequence is as full as training sees it and long texts
 are cut between tokens. Only lengths are moved and packed, never texts.
@@ -32,64 +33,41 @@ def cost(capacity: int) -> float:
     return capacity * (1 + capacity / ATTENTION)
 
 
-class Lengths:
-    """The pieces left, as a count per distinct length."""
-
-    def __init__(self, lengths: np.ndarray):
-        sizes, counts = np.unique(lengths, return_counts=True)
-        self.sizes, self.counts = sizes.tolist(), counts.tolist()
-
-    def fill(self, space: int) -> list[int]:
-        """Indices of the lengths that best-fit puts into ``space``, the largest that fits each time."""
-        used: list[int] = []
-        taken: dict[int, int] = {}
-        at = bisect_right(self.sizes, space) - 1
-        while at >= 0:
-            if self.counts[at] == taken.get(at, 0):
-                at -= 1
-                continue
-            taken[at] = taken.get(at, 0) + 1
-            used.append(at)
-            space -= self.sizes[at]
-            at = min(at, bisect_right(self.sizes, space) - 1)
-        return used
-
-    def take(self, used: list[int]) -> None:
-        for at in used:
-            self.counts[at] -= 1
-        while self.counts and not self.counts[-1]:
-            self.counts.pop()
-            self.sizes.pop()
-        if len(self.counts) > 64 and self.counts.count(0) > len(self.counts) // 2:
-            left = [(s, c) for s, c in zip(self.sizes, self.counts) if c]
-            self.sizes, self.counts = [s for s, _ in left], [c for _, c in left]
-
-
 def pack_lengths(lengths: np.ndarray, capacities: Sequence[int] = CAPACITIES) -> tuple[np.ndarray, np.ndarray]:
-    """For each piece, its bin (numbered from 0) and that bin's capacity. No piece may exceed the largest capacity."""
-    order = np.argsort(lengths, kind="stable")
-    sizes, starts = np.unique(lengths[order], return_index=True)
-    waiting = dict(zip(sizes.tolist(), starts.tolist()))  # the next piece of each length
-    bins, capacity, left = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64), Lengths(lengths)
-    number = 0
-    while left.sizes:
-        best: list[int] = []
-        least = float("inf")
-        for c in capacities:
-            if c >= left.sizes[-1]:
-                used = left.fill(c)
-                price = cost(c) / max(1, sum(left.sizes[i] for i in used))
-                if price < least:
-                    best, least = used, price
-        held = [left.sizes[i] for i in best]
-        final = min(c for c in capacities if c >= sum(held))
-        for size in held:
-            piece = order[waiting[size]]
-            waiting[size] += 1
-            bins[piece], capacity[piece] = number, final
-        left.take(best)
-        number += 1
-    return bins, capacity
+    """For each piece, its bin (numbered from 0) and that bin's capacity. No piece may exceed the largest capacity.
+
+    Pieces come in order of falling length. Each goes to the open bin that it leaves fullest. If it fits none,
+    a bin opens with the capacity that costs least per token, judged by the pieces left that would fit into it
+    and are more than the other open bins can take.
+    """
+    rising = np.sort(lengths).tolist()
+    total = [0, *np.cumsum(rising).tolist()]  # of the shortest pieces
+    bins, opened = np.zeros(len(lengths), np.int64), 0
+    open_bins: dict[int, list[int]] = {}  # bins by free room; bit r of ``free`` says that some have room r
+    free, all_room, left = 0, 0, len(lengths)
+
+    def price(capacity: int) -> float:
+        more = total[min(left, bisect_right(rising, capacity - size))] - all_room
+        return cost(capacity) / max(1, min(capacity, size + max(0, more)))
+
+    for piece in np.argsort(-lengths, kind="stable").tolist():
+        size, left = int(lengths[piece]), left - 1
+        fits = free >> size
+        if fits:
+            space = size + (fits & -fits).bit_length() - 1
+            number = open_bins[space].pop()
+            if not open_bins[space]:
+                free ^= 1 << space
+        else:
+            space, number = min((c for c in capacities if c >= size), key=price), opened
+            opened, all_room = opened + 1, all_room + space
+        all_room -= size
+        bins[piece] = number
+        open_bins.setdefault(space - size, []).append(number)
+        free |= 1 << (space - size)
+    used = np.bincount(bins, lengths).astype(np.int64)
+    final = np.sort(capacities)[np.searchsorted(np.sort(capacities), used)]
+    return bins, final[bins]
 
 
 def pack(docs: DataFrame, capacities: Sequence[int] = CAPACITIES, id_col: str = "doc_id", text: str = "text",

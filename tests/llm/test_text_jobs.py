@@ -135,7 +135,10 @@ def test_bpe_equals_the_tokenizer_on_whole_texts(docs, spark):
     rows = spark.createDataFrame([(100 + i, t) for i, t in enumerate(odd)], "doc_id long, text string").union(docs.select("doc_id", "text"))
     texts = {r["doc_id"]: r["text"] or "" for r in rows.collect()}
     found = bpe.decode(bpe.encode(rows, path), path)
-    assert found.exceptAll(bpe.round_trip(rows, path)).count() == 0
+    digests = found.selectExpr("doc_id", "n_tokens", "ids_sha256", "sha2(decoded, 256) AS decoded_sha256")
+    assert digests.exceptAll(bpe.round_trip(rows, path)).count() == 0
+    assert bpe.count_tokens(rows, path).exceptAll(found.select("doc_id", "n_tokens")).count() == 0
+    assert bpe.round_trip(rows.limit(0), path).count() == 0
     for r in found.collect():
         ids = whole.encode(texts[r["doc_id"]], add_special_tokens=False).ids
         assert r["ids_sha256"] == hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest()
@@ -157,6 +160,48 @@ def test_every_token_is_packed_once_without_overflow(docs):
     assert packing.pack(docs.limit(0)).count() == 0
 
 
+def test_words_are_encoded_alike_in_any_slicing(monkeypatch):
+    import pyarrow as pa
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY)
+    texts = [(t or "").encode() for t in made_up_texts()] + [b"y<|endoftext|>z", b"plain"]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts, pa.binary())], ["id", "text"])
+    whole = [x for b in bpe.encoder(path, "id")(iter([batch, batch])) for x in b.column(1).to_pylist()]
+    for name, value in (("LOOKUP_BYTES", 50), ("ID_BYTES", 7), ("TABLE_WORDS", 3), ("CHUNK_WORDS", 2)):
+        monkeypatch.setattr(bpe, name, value)
+    assert whole == [x for b in bpe.encoder(path, "id")(iter([batch, batch])) for x in b.column(1).to_pylist()]
+
+
+def brute_best_fit(lengths, capacity):
+    """Sizes of the sequences when every piece goes where it leaves least room, found by looking at all of them."""
+    used = []
+    for size in sorted(lengths, reverse=True):
+        open_ones = [k for k, u in enumerate(used) if u + size <= capacity]
+        if open_ones:
+            used[max(open_ones, key=lambda k: used[k])] += size
+        else:
+            used.append(size)
+    return sorted(used)
+
+
+def test_packing_is_best_fit_and_several_lengths_cost_less():
+    rng = np.random.default_rng(8)
+    for case in range(150):
+        lengths = rng.integers(0, 70 if case % 2 else 100, rng.integers(1, 60))
+        bins, _ = packing.pack_lengths(lengths, (100,))
+        assert sorted(np.bincount(bins, lengths).astype(int).tolist()) == brute_best_fit(lengths.tolist(), 100)
+
+    def total(capacities):
+        bins, capacity = packing.pack_lengths(lengths, capacities)
+        assert (np.bincount(bins, lengths)[bins] <= capacity).all()
+        return sum(packing.cost(int(c)) for c in capacity[np.unique(bins, return_index=True)[1]])
+
+    lengths = np.minimum(rng.lognormal(6.5, 1.2, 3_000).astype(int), 16_384)
+    assert total(packing.CAPACITIES) < total((16_384,))
+    assert total(packing.CAPACITIES) < 1.1 * sum(lengths) * packing.cost(2_048) / 2_048 + sum(
+        packing.cost(min(c for c in packing.CAPACITIES if c >= x)) for x in lengths if x > 2_048)
+
+
 def test_shards_have_gapless_slots_and_grow_with_few_moves(spark):
     rows = spark.range(20_000).selectExpr("id AS doc_id", "'same' AS text", "1 AS shard", "2 AS slot").union(
         spark.sql("SELECT CAST(null AS LONG), CAST(null AS STRING), 1, 2 UNION ALL SELECT 5L, 'same', 1, 2"))
