@@ -139,27 +139,48 @@ def sketch(s: np.ndarray) -> bytes:
     return np.minimum(np.bincount((s & np.uint64(CELLS - 1)).astype(np.int64), minlength=CELLS), 255).astype(np.uint8).tobytes()
 
 
-def index(docs: DataFrame, n: int, percent: int, id_col: str, text: str) -> DataFrame:
-    """Per input row: its id, set size, ``node`` (hash of the set, equal for equal sets), sketch and signatures."""
+def _shingled(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray], list[int | None]]]:
+    """Batches of (id, text) with the texts' shingle sets and a hash of each set; an empty set has none."""
+    hashes = WordHashes()
+    for whole in batches:
+        for at in range(0, whole.num_rows, BATCH_ROWS):
+            b = whole.slice(at, BATCH_ROWS)
+            sets = [shingles(t, n, hashes) for t in b.column(1).to_pylist()]
+            yield b, sets, [xxhash.xxh3_64_intdigest(s.tobytes()) - 2**63 if len(s) else None for s in sets]
+
+
+def index(docs: DataFrame, n: int, id_col: str, text: str) -> DataFrame:
+    """Per input row: its id, ``key`` (hash of the text), set size, ``node`` (hash of the set, equal for equal sets) and sketch."""
     kind = docs.select(F.col(id_col)).schema[0].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, partition = WordHashes(), Partition(percent)
-        for whole in batches:
-            for at in range(0, whole.num_rows, BATCH_ROWS):
-                b = whole.slice(at, BATCH_ROWS)
-                sets = [shingles(t, n, hashes) for t in b.column(1).to_pylist()]
-                found = [partition.signatures(s) for s in sets]
-                ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([
-                    b.column(0), pa.array(map(len, sets), pa.int64()),
-                    pa.array([xxhash.xxh3_64_intdigest(s.tobytes()) - 2**63 if len(s) else None for s in sets], pa.int64()),
-                    pa.array(map(sketch, sets), pa.binary()),
-                    pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found).view(np.int64)))],
-                    ["id", "size", "node", "sketch", "signatures"])
-
-    return docs.select(F.col(id_col), F.col(text).cast("binary").alias("_text")).mapInArrow(
-        run, f"id {kind}, size long, node long, sketch binary, signatures array<long>")
+        for b, sets, nodes in _shingled(batches, n):
+            yield pa.RecordBatch.from_arrays(
+                [b.column(0), b.column(2), pa.array(map(len, sets), pa.int64()), pa.array(nodes, pa.int64()),
+                 pa.array(map(sketch, sets), pa.binary())], ["id", "key", "size", "node", "sketch"])
+
+    return docs.select(F.col(id_col), F.col(text).cast("binary").alias("_text"), F.xxhash64(text).alias("_key")).mapInArrow(
+        run, f"id {kind}, key long, size long, node long, sketch binary")
+
+
+def signed(docs: DataFrame, n: int, percent: int, text: str) -> DataFrame:
+    """``node`` and ``signature`` of every text's set. A task lists a set once, however many copies it reads.
+
+    The texts are hashed again for this: that costs less than keeping all signatures on disk.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        partition, seen = Partition(percent), set()
+        for _, sets, nodes in _shingled(batches, n):
+            if len(seen) > CACHED_WORDS:
+                seen.clear()
+            new = {node: s for node, s in zip(nodes, sets) if node is not None and node not in seen}
+            seen.update(new)
+            found = [partition.signatures(s) for s in new.values()]
+            if found:
+                owners = np.repeat(np.fromiter(new, np.int64, len(new)), list(map(len, found)))
+                yield pa.RecordBatch.from_arrays([pa.array(owners), pa.array(np.concatenate(found).view(np.int64))], ["node", "signature"])
+
+    return docs.select(F.lit(0), F.col(text).cast("binary").alias("_text")).mapInArrow(run, "node long, signature long")
 
 
 def _possible(percent: int, size_a: np.ndarray, size_b: np.ndarray, sketch_a: np.ndarray, sketch_b: np.ndarray) -> np.ndarray:
@@ -226,11 +247,13 @@ def groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id
     Null, empty and blank texts are linked with nothing. Rows that repeat an id form one document:
     links of any of its texts count, and each row gets the smallest id its own text reaches.
     """
-    sets = common.store(index(docs, n, percent, id_col, text), "shingle-sets")
-    nodes = common.store(sets.where("node IS NOT NULL").groupBy("node").agg(
-        F.min("id").alias("first"), F.min(F.struct("size", "sketch")).alias("s")).select("node", "first", "s.*"), "join-nodes")
+    sets = common.store(index(docs, n, id_col, text), "shingle-sets")
+    # The row whose text stands for the set: that with the smallest id, and of several texts under it, one.
+    least = F.min(F.struct(F.col("id").isNull().alias("none"), "id", "key", "size", "sketch")).alias("s")
+    nodes = common.store(sets.where("node IS NOT NULL").groupBy("node").agg(least).select(
+        "node", F.col("s.id").alias("first"), "s.key", "s.size", "s.sketch"), "join-nodes")
     # Dealt once: finding the shared signatures and keeping their rows read the same shuffle.
-    rows = sets.select("node", F.explode("signatures").alias("signature")).repartition("signature")
+    rows = signed(docs, n, percent, text).repartition("signature")
     # Each bucket orders its members in its own way, so that buckets of one large group get different pivots.
     order = F.col("node").bitwiseXOR(F.col("signature"))
     shared = (rows.groupBy("signature").agg(F.min(order).alias("_least"), F.max(order).alias("_most")).where("_least <> _most")
@@ -255,7 +278,7 @@ def groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id
     named = nodes.join(root, "node", "left").select("node", "first", F.coalesce("root", "node").alias("root"))
     smallest = named.groupBy("root").agg(F.min("first").alias("component_id"))
     labels = named.join(smallest, "root").select("node", "component_id")
-    return (sets.drop("signatures", "sketch").join(labels, "node", "left")
+    return (sets.drop("sketch", "key").join(labels, "node", "left")
             .select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")))
 
 
@@ -272,11 +295,12 @@ def _by_sketch(pairs: DataFrame, percent: int) -> DataFrame:
 
 
 def _texts_of(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, id_col: str, text: str) -> DataFrame:
-    """The text of one document for every node named in ``pairs``."""
+    """The text that stands for every node named in ``pairs``, found by its id and its hash: an id may have several texts."""
     wanted = common.store(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-                          .join(nodes.select("node", "first"), "node"), "join-wanted")
-    rows = docs.select(F.col(id_col).alias("first"), F.col(text).cast("binary").alias("text"))
-    return common.store(rows.join(wanted, "first").select("node", "text").dropDuplicates(["node"]), "join-texts")
+                          .join(nodes.select("node", "first", F.col("key").alias("_key")), "node"), "join-wanted")
+    rows = docs.select(F.col(id_col).alias("_id"), F.col(text).cast("binary").alias("text"), F.xxhash64(text).alias("key"))
+    same = F.col("_id").eqNullSafe(F.col("first")) & (F.col("key") == F.col("_key"))
+    return common.store(rows.join(wanted, same).select("node", "text").dropDuplicates(["node"]), "join-texts")
 
 
 def join_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -81,6 +81,16 @@ def test_join_finds_the_same_groups_as_all_pairs(docs, n, percent):
     assert got == brute_groups([(r["doc_id"], r["text"]) for r in docs.collect()], n, percent)
 
 
+def test_join_links_every_text_of_repeated_and_null_ids(spark):
+    rng = np.random.default_rng(6)
+    a, b, c = ([f"{name}{i}" for i in rng.integers(0, 900, 80)] for name in "abc")
+    rows = [(1, a), (1, b), (2, [*b, "more"]), (None, c), (3, [*c, "more"]), (None, a[:40]), (4, c), (4, a[40:])]
+    docs = spark.createDataFrame([(i, " ".join(w), "x", 0) for i, w in rows], "doc_id long, text string, node string, key int")
+    got = sorted(((r["doc_id"], r["component_id"]) for r in jaccard_join.groups(docs, 3, 90).collect()), key=str)
+    assert got == sorted([(1, 1), (1, 1), (2, 1), (None, 3), (3, 3), (None, None), (4, 3), (4, 4)], key=str)
+    assert jaccard_join.groups(docs.limit(0)).count() == 0
+
+
 def test_linked_sets_always_share_a_signature():
     rng = np.random.default_rng(1)
     for percent in (80, 90):
