@@ -25,9 +25,12 @@ BLOCKS = set("address article aside blockquote body center dd details dialog div
 # Elements that never hold article text.
 LEFT_OUT = set("head script style noscript template iframe object svg canvas nav footer aside button select textarea menu dialog".split())
 # Words in a class, id or role that mark menus, notices, adverts and reader comments.
-MARKED = set("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer "
-             "header menu modal nav navbar navigation newsletter notice popup promo related search share sharing sidebar "
-             "social sponsor sponsored subscribe toolbar widget".split())
+MARKED = set("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
+             "menu modal nav navbar navigation newsletter popup promo sidebar sponsored subscribe toolbar widget".split())
+# Words that do so only beside other such words or words of layout: an article may well have "related-work" or "search-methods".
+VAGUE = set("footer header notice related search share sharing social sponsor".split())
+LAYOUT = set("area articles bar block bottom box button buttons container content fixed form global has icons inner item items left "
+             "link links list main outer page panel posts primary right secondary section site stories top wrapper".split())
 COMMENTS = {"comment", "comments", "disqus"}
 # An opening tag on the left ends an open element on the right.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -49,7 +52,9 @@ class Page(HTMLParser):
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.root = self.at = Node("html", None, False)
+        self.root = Node("html", None, False)
+        self.path = [self.root]  # open elements, and where each tag stands among them
+        self.open: dict[str, list[int]] = {}
         self.feed(html)
         self.close()
         _drop_marked(self.root)
@@ -61,26 +66,30 @@ class Page(HTMLParser):
             self._end("p", {"button", "table"})
         for other in ENDS.get(tag, ()):
             self._end(other, {"ul", "ol", "dl", "table"})
-        node = Node(tag, self.at, self._left_out(tag, attrs), self._marks(tag, attrs))
-        self.at.children.append(node)
+        node = Node(tag, self.path[-1], self._left_out(tag, attrs), self._marks(tag, attrs))
+        self.path[-1].children.append(node)
         if tag not in VOID:
-            self.at = node
+            self.open.setdefault(tag, []).append(len(self.path))
+            self.path.append(node)
 
     def _left_out(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag in LEFT_OUT:
             return True
-        inside = self.at
-        while inside.parent and inside.tag != "article":
-            inside = inside.parent
         if tag == "header":  # an article's own header holds its title
-            return inside.tag != "article"
+            return not self.open.get("article") and not self.open.get("main")
         return tag not in ("article", "main", "h1", "p") and any(k == "hidden" for k, _ in attrs)
 
     def _marks(self, tag: str, attrs: list[tuple[str, str | None]]) -> set[str]:
         if tag == "form":
             return {"form"}
-        names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
-        return MARKED & set(re.split(r"[^a-z]+", names)) if names and tag not in ("article", "main", "h1", "p") else set()
+        found: set[str] = set()
+        if tag not in ("article", "main", "h1"):
+            for name in " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower().split():
+                words = set(re.findall("[a-z]+", name))
+                found |= words & MARKED
+                if words <= MARKED | VAGUE | LAYOUT:
+                    found |= words & VAGUE
+        return found
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -89,16 +98,15 @@ class Page(HTMLParser):
         self._end(tag, set() if tag in BLOCKS else {"article", "div", "p", "li", "td"})
 
     def _end(self, tag: str, within: set[str]) -> None:
-        node = self.at
-        while node.parent and node.tag != tag:
-            if node.tag in within:
-                return
-            node = node.parent
-        if node.parent:
-            self.at = node.parent
+        """Close the innermost ``tag`` and all in it, unless an element of ``within`` stands in between."""
+        at = self.open.get(tag)
+        if at and all(at[-1] >= self.open[w][-1] for w in within if self.open.get(w)):
+            last = at[-1]
+            while len(self.path) > last:
+                self.open[self.path.pop().tag].pop()
 
     def handle_data(self, data: str) -> None:
-        self.at.children.append(data)
+        self.path[-1].children.append(data)
 
 
 def _length(text: str) -> int:

@@ -29,8 +29,6 @@ PRIOR = 1.0
 CLEAR = 3.0
 # Log-odds of a term at least, about 7 times likelier in toxic texts: words that merely lean would add up in long texts.
 STRONG = 2.0
-# Terms in a model at most, the clearest ones first. This bounds what every task holds.
-MAX_TERMS = 100_000
 # Score of a word that is not a term: how fast a passage fades between terms.
 FADE = -0.2
 # Labelled texts that a model is fitted on at most.
@@ -73,11 +71,12 @@ def word_counts(labelled: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
 
 
-def fit(labelled: DataFrame, max_terms: int = MAX_TERMS) -> TermModel:
+def fit(labelled: DataFrame) -> TermModel:
     """Learn the terms from all rows of ``labelled`` (``text``, ``toxic`` 0 or 1).
 
     Log-odds compare the shares of toxic and of clean texts that hold a word. Only the terms
-    come to the driver, at most ``max_terms``. Without texts of both kinds there are no terms.
+    come to the driver: words that several labelled toxic texts share, so the labels bound their
+    number. Without texts of both kinds there are no terms.
     """
     sizes = labelled.agg(F.coalesce(F.sum("toxic"), F.lit(0)).alias("toxic"), F.count("toxic").alias("all"),
                          F.coalesce(F.avg(F.length("text")), F.lit(1.0)).alias("chars")).first()
@@ -87,17 +86,17 @@ def fit(labelled: DataFrame, max_terms: int = MAX_TERMS) -> TermModel:
     on_toxic = PRIOR * toxic / (toxic + clean)
     on_clean = PRIOR - on_toxic
 
-    def measure(less_toxic: int, less_clean: int) -> tuple[Column, Column]:
+    def measure(less_toxic: int, less_clean: int) -> Column:
         t = F.greatest(F.col("toxic") - less_toxic, F.lit(0)) + on_toxic
         c = F.greatest(F.col("clean") - less_clean, F.lit(0)) + on_clean
         odds = F.log(t / (toxic + on_toxic)) - F.log(c / (clean + on_clean))
         z = odds / F.sqrt(1 / t + 1 / c)
-        return F.when((z >= CLEAR) & (odds >= STRONG), odds).otherwise(0.0), z
+        return F.when((z >= CLEAR) & (odds >= STRONG), odds).otherwise(0.0)
 
-    (full, z), (no_clean, _), (no_toxic, _) = measure(0, 0), measure(0, 1), measure(1, 0)
+    full, no_clean, no_toxic = measure(0, 0), measure(0, 1), measure(1, 0)
     terms = (word_counts(labelled)
-             .select("word", "clean", full.alias("full"), no_clean.alias("no_clean"), no_toxic.alias("no_toxic"), z.alias("z"))
-             .where("greatest(full, no_clean, no_toxic) > 0").orderBy(F.desc("z"), "word").limit(max_terms).collect())
+             .select("word", "clean", full.alias("full"), no_clean.alias("no_clean"), no_toxic.alias("no_toxic"))
+             .where("greatest(full, no_clean, no_toxic) > 0").collect())
     words_per_text = max(1.0, sizes["chars"] / 6)
     chance = [((r["clean"] + on_clean) / (clean + PRIOR) / words_per_text, r["full"]) for r in terms if r["full"]]
     return TermModel({r["word"]: (r["full"], r["no_clean"], r["no_toxic"]) for r in terms}, _scale(chance), 1 / words_per_text)
@@ -124,22 +123,24 @@ def maximal_segments(hits: list[tuple[int, float]]) -> list[tuple[int, int, floa
     between them scores ``FADE``. A run is kept apart from its neighbour when joining them
     would not raise the score of both.
     """
-    runs: list[list[float]] = []  # first, last, total before, total after
+    # First and last word, total before and after, and the nearest earlier run that starts from a lower total. Following
+    # these links instead of looking at every run keeps the time in proportion to the terms.
+    runs: list[tuple[int, int, float, float, int]] = []
     total, last = 0.0, -1
     for at, score in hits:
         total += FADE * (at - last - 1)
-        run = [at, at, total, total + score]
+        first, before, lower = at, total, len(runs) - 1
         total, last = total + score, at
-        while runs:
-            k = len(runs) - 1
-            while k >= 0 and runs[k][2] >= run[2]:
-                k -= 1
-            if k < 0 or runs[k][3] >= run[3]:
+        while True:
+            while lower >= 0 and runs[lower][2] >= before:
+                lower = runs[lower][4]
+            if lower < 0 or runs[lower][3] >= total:
                 break
-            run = [runs[k][0], run[1], runs[k][2], run[3]]
-            del runs[k:]
-        runs.append(run)
-    return [(int(a), int(b), after - before) for a, b, before, after in runs]
+            joined = lower
+            first, _, before, _, lower = runs[joined]
+            del runs[joined:]
+        runs.append((first, at, before, total, lower))
+    return [(first, end, after - before) for first, end, before, after, _ in runs]
 
 
 def evidence(scores: list[float], n_words: int, model: TermModel) -> float:
@@ -159,7 +160,7 @@ def passages(docs: DataFrame, model: TermModel, id_col: str = "doc_id", text: st
 
     A passage is (first word, last word, score), significant when clean text of that length
     is expected to hold fewer than one run as strong. Null and empty texts, and texts without
-    terms, have null evidence. Repeated rows are scored one by one.
+    terms, have null evidence. Repeated rows are scored one by one; ``text_hash`` (xxhash64) tells texts of one id apart.
     """
     schema = docs.select(F.col(id_col)).schema[0]
     passage = pa.struct([("first", pa.int32()), ("last", pa.int32()), ("score", pa.float64())])
@@ -180,12 +181,12 @@ def passages(docs: DataFrame, model: TermModel, id_col: str = "doc_id", text: st
                 found.append([{"first": a, "last": z, "score": s} for a, z, s in full
                               if m.density * len(words) * math.exp(-m.scale * s) < 1])
             yield pa.RecordBatch.from_arrays(
-                [b.column(0), *(pa.array(x, pa.float64()) for x in scores), pa.array(sizes, pa.int32()),
+                [b.column(0), b.column(2), *(pa.array(x, pa.float64()) for x in scores), pa.array(sizes, pa.int32()),
                  pa.array(found, pa.list_(passage))],
-                [id_col, "evidence", "evidence_if_clean", "evidence_if_toxic", "n_words", "passages"])
+                [id_col, "text_hash", "evidence", "evidence_if_clean", "evidence_if_toxic", "n_words", "passages"])
 
-    return docs.select(F.col(id_col), F.col(text)).mapInArrow(
-        scan, f"`{id_col}` {schema.dataType.simpleString()}, evidence double, evidence_if_clean double, "
+    return docs.select(F.col(id_col), F.col(text), F.xxhash64(text).alias("_hash")).mapInArrow(
+        scan, f"`{id_col}` {schema.dataType.simpleString()}, text_hash long, evidence double, evidence_if_clean double, "
               "evidence_if_toxic double, n_words int, passages array<struct<first:int,last:int,score:double>>")
 
 

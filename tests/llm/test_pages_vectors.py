@@ -30,6 +30,32 @@ def test_an_article_of_uneven_sections_is_whole(tag):
     assert html_text.extract_text(page).split("\n") == ["The title", *(p.strip() for s in sections for p in s)]
 
 
+STORY = "".join(f"<p>Paragraph {i} of a story that goes on for quite a while.</p>" for i in range(5))
+
+
+def test_marked_paragraphs_go_and_an_articles_own_sections_stay():
+    page = f"""<div class="page"><article><h1>Title</h1>{STORY}<p class="advert">Buy a new thing today, it is cheap and good!</p>
+    <section class="related-work"><p>Others have written about this matter before.</p></section><p class="cookie-notice">We use cookies.</p>
+    <div id="search-methods"><p>We looked for words in many books.</p></div><div class="related-posts"><p>Read this next</p></div></article></div>"""
+    assert html_text.extract_text(page).split("\n") == [
+        "Title", *(f"Paragraph {i} of a story that goes on for quite a while." for i in range(5)),
+        "Others have written about this matter before.", "We looked for words in many books."]
+
+
+def test_a_title_in_the_header_of_the_main_part_stays():
+    page = f"<header><p>The site</p></header><main><header><h1>Title</h1></header>{STORY}</main>"
+    assert html_text.extract_text(page).startswith("Title\nParagraph 0")
+
+
+def test_deeply_nested_pages_take_seconds():
+    import time
+
+    start = time.process_time()
+    text = html_text.extract_text("<div>" * 50_000 + "<p>word <b>of</i> text" * 50_000)
+    assert text.count("word of text") == 50_000
+    assert time.process_time() - start < 20
+
+
 @pytest.mark.parametrize("wrapper", ['div class="has-sidebar"', 'div id="page-header-fixed"', 'div class="comments-open"', "form"])
 @pytest.mark.parametrize("tag", ["article", "main", "div"])
 def test_a_marked_wrapper_does_not_hide_the_article(wrapper, tag):

@@ -113,6 +113,33 @@ def test_maximal_segments_match_a_search_over_all_runs():
         assert max(s for _, _, s in toxicity.maximal_segments(hits)) == pytest.approx(best)
 
 
+def brute_segments(scores):
+    """The best run of a list (the first and shortest of equal ones), and those of the lists on either side of it."""
+    best = max(((sum(scores[a:b + 1]), -(b - a), -a) for a in range(len(scores)) for b in range(a, len(scores))), default=(0, 0, 0))
+    if best[0] <= 0:
+        return []
+    a = -best[2]
+    b = a - best[1]
+    return [*brute_segments(scores[:a]), (a, b, best[0]), *((x + b + 1, y + b + 1, s) for x, y, s in brute_segments(scores[b + 1:]))]
+
+
+def test_all_maximal_segments_are_found_in_linear_time():
+    import time
+
+    rng = np.random.default_rng(9)
+    for _ in range(150):
+        scores = [float(s) if rng.random() < 0.5 else toxicity.FADE for s in rng.uniform(0.05, 1.5, 25)]
+        found = toxicity.maximal_segments([(i, s) for i, s in enumerate(scores) if s > 0])
+        assert [(a, b, pytest.approx(s)) for a, b, s in brute_segments(scores)] == found
+
+    def seconds(n):
+        start = time.process_time()
+        toxicity.maximal_segments([(50 * i, 3.0) for i in range(n)])
+        return time.process_time() - start
+
+    assert seconds(200_000) < 20 * max(seconds(20_000), 0.01)
+
+
 def test_toxicity_on_held_out_documents(spark, sf_mid):
     labels = spark.read.parquet(os.path.join(sf_mid, "labels.parquet"))
     out = toxicity.score_documents(spark, sf_mid).join(labels, "doc_id").where("held_out AND toxic = 0")
