@@ -18,10 +18,13 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without a toxic text; the folder's labels for the documents at hand teach the model."""
-    scored = toxicity.score(docs, common.read(spark, sf_dir, "labels"))
-    clean = scored.groupBy("doc_id").agg(F.max("score").alias("score")).where("score < 0.5")
-    return common.keep_ids(docs, clean, "doc_id")
+    """Rows without a toxic text; the folder's labels for the documents at hand teach the model.
+
+    A row is known by its id and text, so other texts under the same id, or without one, stay.
+    """
+    scored = toxicity.score(docs, common.read(spark, sf_dir, "labels")).where("score >= 0.5")
+    toxic = scored.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
+    return docs.join(toxic, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left_anti")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
