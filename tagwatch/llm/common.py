@@ -26,7 +26,14 @@ def store(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def keep_ids(rows: DataFrame, kept: DataFrame, id_col: str) -> DataFrame:
-    """Rows whose id is among ``kept``; a null id matches a null id."""
-    k = kept.select(F.col(id_col).alias("_kept_id")).distinct()
-    return rows.join(k, rows[id_col].eqNullSafe(k["_kept_id"]), "left_semi")
+def without_ids(rows: DataFrame, judged: DataFrame, id_col: str, keep: str) -> DataFrame:
+    """Rows of documents for which the condition ``keep`` holds on at least one row of ``judged``; a null id matches a null id.
+
+    The ids to leave out are looked up, not those to keep: they are fewer, so the texts more often stay where they are.
+    """
+    gone = judged.groupBy(F.col(id_col).alias("_gone_id")).agg(F.bool_or(F.expr(keep)).alias("_keep")).where("NOT coalesce(_keep, false)")
+    return rows.join(gone, rows[id_col].eqNullSafe(gone["_gone_id"]), "left_anti")
+
+
+def has_repeats(rows: DataFrame, *columns: str) -> bool:
+    return not rows.groupBy(*columns).count().where("count > 1").isEmpty()

@@ -32,6 +32,9 @@ CANDIDATE_COST, SHARED_TEXT = 25.0, 0.5
 BLOCK = 512
 BATCH_ROWS = 1_000
 CACHED_WORDS = 500_000
+# Members of a bucket that others may be compared with first. A single one could be an outlier of a large group of
+# near copies, and one for every bucket would pair each copy with many others.
+PIVOTS = 4
 MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xFF51AFD7ED558CCD)]
 
 
@@ -254,10 +257,11 @@ def groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id
         "node", F.col("s.id").alias("first"), "s.key", "s.size", "s.sketch"), "join-nodes")
     # Dealt once: finding the shared signatures and keeping their rows read the same shuffle.
     rows = signed(docs, n, percent, text).repartition("signature")
-    # Each bucket orders its members in its own way, so that buckets of one large group get different pivots.
-    order = F.col("node").bitwiseXOR(F.col("signature"))
+    # Buckets order their members in a few different ways, so that those of one large group get different pivots.
+    way = F.xxhash64(F.pmod(F.xxhash64("signature"), F.lit(PIVOTS)))
+    order = F.col("node").bitwiseXOR(way)
     shared = (rows.groupBy("signature").agg(F.min(order).alias("_least"), F.max(order).alias("_most")).where("_least <> _most")
-              .withColumn("pivot", F.col("_least").bitwiseXOR(F.col("signature"))))
+              .withColumn("pivot", F.col("_least").bitwiseXOR(way)))
     buckets = common.store(rows.join(shared.select("signature", "pivot"), "signature").distinct(), "join-buckets")
 
     size_ok = f"least(size, size2) * 100 >= greatest(size, size2) * {percent}"
@@ -265,7 +269,8 @@ def groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id
     stars = (buckets.where("node <> pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()
              .join(nodes.select(F.col("node").alias("a"), "size", "sketch"), "a").join(other, "b").where(size_ok))
     pairs = common.store(_by_sketch(stars, percent), "join-pairs")
-    texts = _texts_of(pairs, docs, nodes, id_col, text)
+    repeats = common.has_repeats(sets, "id", "key")
+    texts = _texts_of(pairs, docs, nodes, id_col, text, repeats)
     links = common.store(verify(pairs, texts, n, percent), "join-links")
     group = connected(links)
 
@@ -273,7 +278,7 @@ def groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id
                .join(group.select("node", "root"), "node", "left").where("node <> pivot")
                .select("signature", "node", "size", "sketch", F.coalesce("root", "node").alias("group")))
     more = common.store(_pairs_within(members, percent), "join-more-pairs")
-    found = common.store(verify(more, _texts_of(more, docs, nodes, id_col, text), n, percent), "join-more-links")
+    found = common.store(verify(more, _texts_of(more, docs, nodes, id_col, text, repeats), n, percent), "join-more-links")
     root = connected(common.store(links.union(found), "join-all-links"))
     named = nodes.join(root, "node", "left").select("node", "first", F.coalesce("root", "node").alias("root"))
     smallest = named.groupBy("root").agg(F.min("first").alias("component_id"))
@@ -294,13 +299,17 @@ def _by_sketch(pairs: DataFrame, percent: int) -> DataFrame:
     return pairs.select("a", "b", "size", "size2", "sketch", "sketch2").mapInArrow(run, "a long, b long")
 
 
-def _texts_of(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, id_col: str, text: str) -> DataFrame:
-    """The text that stands for every node named in ``pairs``, found by its id and its hash: an id may have several texts."""
+def _texts_of(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, id_col: str, text: str, repeats: bool) -> DataFrame:
+    """The text that stands for every node named in ``pairs``, found by its id and its hash: an id may have several texts.
+
+    Only where rows repeat both (``repeats``) do texts have to be moved to leave one of them.
+    """
     wanted = common.store(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
                           .join(nodes.select("node", "first", F.col("key").alias("_key")), "node"), "join-wanted")
     rows = docs.select(F.col(id_col).alias("_id"), F.col(text).cast("binary").alias("text"), F.xxhash64(text).alias("key"))
     same = F.col("_id").eqNullSafe(F.col("first")) & (F.col("key") == F.col("_key"))
-    return common.store(rows.join(wanted, same).select("node", "text").dropDuplicates(["node"]), "join-texts")
+    found = rows.join(wanted, same).select("node", "text")
+    return common.store(found.dropDuplicates(["node"]) if repeats else found, "join-texts")
 
 
 def join_documents(spark: SparkSession, folder: str) -> DataFrame:
