@@ -14,7 +14,7 @@ from tagwatch.llm import common, jaccard_join, packing, quality_rules, toxicity
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules keep. Rows that repeat an id stay if any of their texts is kept."""
-    return common.keep_ids(docs, quality_rules.judge(docs).where("kept"), "doc_id")
+    return common.without_ids(docs, quality_rules.judge(docs), "doc_id", "kept")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,8 +30,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, that with the smallest id, of each group that shares 80 percent of its five-word shingles."""
     grouped = jaccard_join.groups(docs, n=5, percent=80)
-    first = grouped.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    return common.keep_ids(docs, first, "doc_id").dropDuplicates()
+    kept = common.without_ids(docs, grouped, "doc_id", "doc_id <=> component_id")
+    return kept.dropDuplicates() if common.has_repeats(docs, "doc_id") else kept
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
