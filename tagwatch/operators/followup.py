@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagwatch.functions.joins import materialize
+from tagwatch.functions.joins import broadcast_if_small, materialize
 from tagwatch.functions.text import LooseKeys
 from tagwatch.operators import checks
 from tagwatch.operators.rules import RowRule, Rule, UniqueRule
@@ -27,15 +27,18 @@ def duplicate_causes(ev: DataFrame, collation: str) -> DataFrame:
     """Whether the rows of a repeated event id are one event sent again or different events.
 
     Rows hold the same event when all columns but ``id``, ``event_id`` and ``ingested_at`` are
-    equal. Equal rows are counted first, so a stuck id is spread over tasks by its contents.
+    equal. Only the rows of repeated ids are moved at full width, and equal ones are counted first, so a
+    stuck id is spread over tasks by its contents.
     """
     same = [c for c in ev.columns if c not in ("id", "event_id", "ingested_at")]
     rows = ev.where(F.col("event_id").isNotNull()).select("event_id", *same)
-    events = (LooseKeys(rows, "event_id", collation).add(rows, "_key").groupBy("_key", *same)
+    keys = LooseKeys(rows, "event_id", collation)
+    repeated = materialize(checks.duplicate_groups(ev, "event_id", collation, keys).select("_key", "event_id"))
+    repeated = broadcast_if_small(repeated, ["_key", "event_id"]).select("_key")
+    events = (keys.add(rows, "_key").join(repeated, "_key", "left_semi").groupBy("_key", *same)
               .agg(F.min("event_id").alias("event_id"), F.count(F.lit(1)).alias("_rows")))
     return (events.groupBy("_key").agg(F.min("event_id").alias("event_id"), F.sum("_rows").alias("stored_rows"),
                                        F.count(F.lit(1)).alias("distinct_events"))
-            .where("stored_rows > 1")
             .select("event_id", "stored_rows", "distinct_events",
                     F.when(F.col("distinct_events") == 1, "resent")
                     .when(F.col("distinct_events") == F.col("stored_rows"), "reused").otherwise("mixed").alias("cause")))

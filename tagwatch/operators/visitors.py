@@ -17,24 +17,24 @@ def attribute_purchases(ev: DataFrame, settings: AuditSettings) -> DataFrame:
     """Each gated purchase with the visitor's last row, up to itself, whose channel is not direct.
 
     Rows are ordered by ``event_ts``, then ``id``; without such a row the purchase earns itself.
-    The search runs within a visitor's day first. What earlier days left over comes from one row
-    per visitor and day, so a visitor with very many rows is spread over tasks by day.
+    The search runs within a visitor's hour first. What earlier hours left over comes from one row
+    per visitor and hour, so a visitor with very many rows is spread over tasks by hour.
     """
     gated = quality_events(ev, settings)
     rows = LooseKeys(gated, "user_pseudo_id", settings.collation).add(
         gated.select("id", "event_ts", "user_pseudo_id", "source_medium", is_purchase(settings).alias("_purchase")), "_user")
     direct = F.coalesce(loose_eq("source_medium", DIRECT_CHANNEL, settings.collation), F.lit(False))
-    rows = rows.select("id", "event_ts", "source_medium", "_purchase", "_user", F.to_date("event_ts").alias("_day"),
+    rows = rows.select("id", "event_ts", "source_medium", "_purchase", "_user", F.date_trunc("hour", "event_ts").alias("_hour"),
                        F.when(~direct, F.struct("event_ts", "id", "source_medium")).alias("_source"))
 
-    in_day = Window.partitionBy("_user", "_day").orderBy("event_ts", "id").rowsBetween(Window.unboundedPreceding, 0)
-    bought = rows.withColumn("_today", F.last("_source", ignorenulls=True).over(in_day)).where("_purchase")
-    before = Window.partitionBy("_user").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    days = (rows.groupBy("_user", "_day").agg(F.max("_source").alias("_latest"))
-            .select("_user", "_day", F.last("_latest", ignorenulls=True).over(before).alias("_earlier")))
+    in_hour = Window.partitionBy("_user", "_hour").orderBy("event_ts", "id").rowsBetween(Window.unboundedPreceding, 0)
+    bought = rows.withColumn("_now", F.last("_source", ignorenulls=True).over(in_hour)).where("_purchase")
+    before = Window.partitionBy("_user").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = (rows.groupBy("_user", "_hour").agg(F.max("_source").alias("_latest"))
+            .select("_user", "_hour", F.last("_latest", ignorenulls=True).over(before).alias("_earlier")))
     own = F.struct("event_ts", "id", "source_medium")
-    return (bought.join(days, ["_user", "_day"], "left")
-            .withColumn("_credit", F.coalesce("_today", "_earlier", own))
+    return (bought.join(hours, ["_user", "_hour"], "left")
+            .withColumn("_credit", F.coalesce("_now", "_earlier", own))
             .select("id", "source_medium", F.col("_credit.id").alias("credited_id"),
                     F.col("_credit.source_medium").alias("credited_channel")))
 

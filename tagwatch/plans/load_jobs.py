@@ -53,11 +53,11 @@ def load_lines(ctx: JobContext, lines: DataFrame) -> DataFrame:
     quarantine = AppendTable(ctx.spark, rejected.schema, ctx.path("quarantine_lines"))
     quarantine.append(_without(rejected, quarantine.appended()))
 
-    accepted = conformed.where(F.col("reject_reason").isNull()).dropDuplicates(
-        list(landing.LOAD_KEYS)).drop("reject_reason")
+    accepted = conformed.where(F.col("reject_reason").isNull()).drop("reject_reason")
     last_id = events.read().agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"]
     numbered = landing.assign_ids(_without(accepted, events.appended()), int(last_id) + 1)
-    events.append(numbered.select(*LOADED_COLUMNS))
+    # One file or few per date, of even size, however many tasks numbered the lines.
+    events.append(numbered.select(*LOADED_COLUMNS).hint("rebalance", "event_date"))
     stamp = ctx.settings.as_of.isoformat(sep=" ")
     return (events.appended().where(F.col("ingested_at") == F.lit(stamp).cast("timestamp_ntz"))
             .select(*LOADED_COLUMNS))

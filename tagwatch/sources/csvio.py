@@ -85,9 +85,9 @@ def read_unescaped_export(spark: SparkSession, path: str, schema: T.StructType)
         else:
             value = text.cast(f.dataType)
         out.append(value.alias(f.name))
-    checked = raw.select(F.when(F.col("_ok"), F.lit(True)).otherwise(
-        F.raise_error(F.concat(F.lit("malformed export line in "), F.lit(path)))).alias("_ok"), *names)
-    return checked.select(*out)
+    # As a filter the check stays in the plan whatever columns are read.
+    malformed = F.raise_error(F.lit(f"malformed export line in {path}")).cast("boolean")
+    return raw.where(F.when(F.col("_ok"), F.lit(True)).otherwise(malformed)).select(*out)
 
 
 def _quoted(c: str) -> F.Column:
@@ -115,20 +115,8 @@ def unescaped_lines(df: DataFrame) -> DataFrame:
 def write_unescaped_export(df: DataFrame, path: str) -> None:
     """Write ``df`` as such an older-style export, with a header line in every part file.
 
-    The header is added to each partition by a small per-partition helper, so
-    the export is written in parallel and each file reads on its own.
+    Each line is one CSV value that is never quoted, under a column named like the header line.
     """
-    header = ",".join(df.columns)
-    lines = unescaped_lines(df)
-
-    def with_header(batches):
-        import pandas as pd
-
-        first = True
-        for b in batches:
-            if first:
-                yield pd.DataFrame({"value": [header]})
-                first = False
-            yield b
-
-    lines.mapInPandas(with_header, "value string").write.mode("errorifexists").text(path)
+    (unescaped_lines(df).toDF(",".join(df.columns)).write.mode("errorifexists")
+     .options(header="true", sep="\u0001", quote="", escapeQuotes="false", ignoreLeadingWhiteSpace="false",
+              ignoreTrailingWhiteSpace="false", emptyValue="").csv(path))

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagwatch.config import parse_as_of
-from tagwatch.functions.joins import materialize
 from tagwatch.schema import EVENT_TEXT_LIMITS
 
 # Amount text: optional minus, digits, optionally a point and one or two digits.
@@ -28,6 +27,8 @@ REJECT_ORDER = ("event_id", "event_ts", "user_pseudo_id", "event_name", "source_
 
 LOAD_KEYS = ("batch_id", "line_no")
 LOAD_ORDER = ("received_at", "batch_id", "line_no")
+# Line numbers of a batch that are numbered together.
+BLOCK_LINES = 100_000
 
 
 def _too_long(c: str) -> Column:
@@ -91,28 +92,28 @@ def accepted_lines(lines: DataFrame, as_of=None) -> DataFrame:
         "reject_reason")
 
 
-def assign_ids(rows: DataFrame, first_id: int, order: tuple[str, ...] = LOAD_ORDER,
-               partitions: int | None = None) -> DataFrame:
-    """Number rows ``first_id, first_id + 1, ...`` in ``order`` without a single-task sort.
+def assign_ids(rows: DataFrame, first_id: int, block_lines: int = BLOCK_LINES) -> DataFrame:
+    """Keep each (batch_id, line_no) once and number the lines ``first_id``, ... by ``LOAD_ORDER``.
 
-    Rows are range-partitioned on the (unique) ordering key and sorted within
-    partitions, then materialised so the numbering is stable if a task is
-    retried. Each partition's row count gives its offset (a table with one row
-    per partition), and a row's id is its partition offset plus its position
-    inside the partition.
+    The lines are first counted per block of a batch. Running sums over those counts, within each hour
+    and over the hours, tell where a block starts; its lines are numbered on from there. So the rows
+    themselves are dealt once, in tasks sized by the data, and can be written without being kept first.
     """
-    n = partitions or rows.sparkSession.sparkContext.defaultParallelism
-    ordered = materialize(rows.repartitionByRange(n, *order).sortWithinPartitions(*order)
-                          .withColumn("_part", F.spark_partition_id())
-                          .withColumn("_pos", F.monotonically_increasing_id()))
-    counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
-    # The partition table has one row per partition, a fixed small bound.
-    j = ordered.join(F.broadcast(offsets), "_part")
-    local = F.col("_pos") - F.shiftleft(F.col("_part").cast("long"), 33)
-    return j.withColumn("id", F.lit(first_id).cast("long") + F.col("_offset") + local).drop(
-        "_part", "_pos", "_offset")
+    blocks = ["received_at", "batch_id", "_block"]
+    lines = rows.withColumn("_block", F.expr(f"line_no DIV {block_lines}"))
+    # Retried copies are equal, so any one of them may stay. The block as a further key lets one exchange serve all that follows.
+    counts = (lines.select(*blocks, "line_no").distinct().groupBy(*blocks).agg(F.count(F.lit(1)).alias("_n"))
+              .withColumn("_hour", F.date_trunc("hour", "received_at")))
+    before = Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = counts.groupBy("_hour").agg(F.sum("_n").alias("_n")).select(
+        "_hour", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_earlier"))
+    inside = Window.partitionBy("_hour").orderBy(*blocks).rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.withColumn("_inside", F.coalesce(F.sum("_n").over(inside), F.lit(0))).join(hours, "_hour").select(
+        *blocks, (F.col("_earlier") + F.col("_inside") + first_id).alias("_start"))
+    place = F.row_number().over(Window.partitionBy(*blocks).orderBy("line_no"))
+    once = lines.repartition(*blocks).dropDuplicates([*blocks, "line_no"])
+    return once.withColumn("_place", place).join(starts, blocks).withColumn(
+        "id", (F.col("_start") + F.col("_place") - 1).cast("long")).drop("_block", "_place", "_start")
 
 
 def batch_reject_summary(lines: DataFrame, as_of=None) -> DataFrame:

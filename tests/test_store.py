@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tagwatch.plans import audit_jobs, load_jobs, log_jobs, mart_jobs
 from tagwatch.plans.audit_jobs import RunAlreadyLogged
 from tagwatch.plans.context import JobContext
-from tagwatch.sources import landing
+from tagwatch.sources import csvio, landing
 from tagwatch.sources.store import SnapshotTable
 from tagwatch.sources.tables import read_check_log, read_events, read_landing
 
@@ -112,3 +112,28 @@ def test_csv_keeps_outer_spaces_and_line_ends(spark, work_dir):
     rows = spark.createDataFrame([(" a ", None), ("two\nlines", "x"), ('say "hi", then', "")], "a string, b string")
     export_csv(rows, work_dir + "/csv")
     assert read_export(spark, work_dir + "/csv", rows.schema).exceptAll(rows).count() == 0
+
+
+def test_lines_are_numbered_in_order_and_moved_once(spark):
+    hours = ["2024-05-01 10:00:00", "2024-05-01 10:30:00", "2024-05-01 09:00:00"]
+    lines = [(b, n, hours[b % 3]) for b in range(7) for n in range(1, 12)]
+    rows = spark.createDataFrame(lines + lines[:20], "batch_id long, line_no int, at string").selectExpr(
+        "batch_id", "line_no", "CAST(at AS TIMESTAMP_NTZ) AS received_at", "repeat('x', 50) AS page_location").repartition(5)
+    out = landing.assign_ids(rows, 101, block_lines=4)
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "InMemoryTableScan" not in plan and plan.count("REPARTITION_BY_COL") == 1
+    got = [(r["batch_id"], r["line_no"]) for r in out.orderBy("id").collect()]
+    assert got == [(b, n) for b, n, _ in sorted(lines, key=lambda x: (x[2], x[0], x[1]))]
+    assert sorted(r["id"] for r in out.collect()) == list(range(101, 101 + len(lines)))
+
+
+def test_a_malformed_line_of_an_old_export_raises(spark, work_dir):
+    rows = spark.createDataFrame([(1, 'say "hi", then', '[{"a": "b", "c": null}]'), (2, None, None)], "id long, note string, sample string")
+    simple = rows.withColumn("note", F.regexp_replace("note", '"', ""))
+    csvio.write_unescaped_export(simple, work_dir + "/old")
+    back = csvio.read_unescaped_export(spark, work_dir + "/old", simple.schema)
+    assert back.exceptAll(simple).count() == 0 and back.count() == 2
+    assert "Python" not in back._jdf.queryExecution().executedPlan().toString()
+    spark.createDataFrame([("id,note,sample",), ("3;broken",)], "value string").coalesce(1).write.text(work_dir + "/broken")
+    with pytest.raises(Exception, match="malformed export line"):
+        csvio.read_unescaped_export(spark, work_dir + "/broken", simple.schema).select("id").collect()
