@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagwatch.functions.joins import broadcast_if_small
 from tagwatch.session import new_work_folder
 
 # White space between words: space, tab, line feed, vertical tab, form feed, carriage return.
@@ -29,9 +30,10 @@ def store(df: DataFrame, name: str) -> DataFrame:
 def without_ids(rows: DataFrame, judged: DataFrame, id_col: str, keep: str) -> DataFrame:
     """Rows of documents for which the condition ``keep`` holds on at least one row of ``judged``; a null id matches a null id.
 
-    The ids to leave out are looked up, not those to keep: they are fewer, so the texts more often stay where they are.
+    The ids to leave out are looked up, not those to keep: they are fewer, and where their measured size allows, texts stay put.
     """
     gone = judged.groupBy(F.col(id_col).alias("_gone_id")).agg(F.bool_or(F.expr(keep)).alias("_keep")).where("NOT coalesce(_keep, false)")
+    gone = broadcast_if_small(store(gone, "left-out"), [])
     return rows.join(gone, rows[id_col].eqNullSafe(gone["_gone_id"]), "left_anti")
 
 

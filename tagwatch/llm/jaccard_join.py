@@ -7,7 +7,7 @@ Where it costs less, half as many segments are indexed with their one-deletion n
 which still match when the segment differs in one shingle. Every candidate is verified exactly.
 
 Only connectivity is needed for groups, so no bucket is expanded into pairs: its members are first
-compared with one pivot, and what stays unconnected is compared block by block on small sketches.
+compared with a pivot, a few times over, and what stays unconnected is compared block by block on small sketches.
 """
 
 from __future__ import annotations
@@ -32,9 +32,10 @@ CANDIDATE_COST, SHARED_TEXT = 25.0, 0.5
 BLOCK = 512
 BATCH_ROWS = 1_000
 CACHED_WORDS = 500_000
-# Members of a bucket that others may be compared with first. A single one could be an outlier of a large group of
-# near copies, and one for every bucket would pair each copy with many others.
-PIVOTS = 4
+# Ways in which buckets choose the member that the others are compared with first, and turns of doing so. A single
+# pivot could be an outlier of a large group of near copies, and one for every bucket would pair each copy with many
+# others. Every turn joins most of what the one before left apart; the rest is compared block by block.
+PIVOTS, ROUNDS = 2, 4
 MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xFF51AFD7ED558CCD)]
 
 
@@ -257,29 +258,24 @@ def groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id
         "node", F.col("s.id").alias("first"), "s.key", "s.size", "s.sketch"), "join-nodes")
     # Dealt once: finding the shared signatures and keeping their rows read the same shuffle.
     rows = signed(docs, n, percent, text).repartition("signature")
-    # Buckets order their members in a few different ways, so that those of one large group get different pivots.
-    way = F.xxhash64(F.pmod(F.xxhash64("signature"), F.lit(PIVOTS)))
-    order = F.col("node").bitwiseXOR(way)
-    shared = (rows.groupBy("signature").agg(F.min(order).alias("_least"), F.max(order).alias("_most")).where("_least <> _most")
-              .withColumn("pivot", F.col("_least").bitwiseXOR(way)))
-    buckets = common.store(rows.join(shared.select("signature", "pivot"), "signature").distinct(), "join-buckets")
-
-    size_ok = f"least(size, size2) * 100 >= greatest(size, size2) * {percent}"
-    other = nodes.select(F.col("node").alias("b"), F.col("size").alias("size2"), F.col("sketch").alias("sketch2"))
-    stars = (buckets.where("node <> pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()
-             .join(nodes.select(F.col("node").alias("a"), "size", "sketch"), "a").join(other, "b").where(size_ok))
-    pairs = common.store(_by_sketch(stars, percent), "join-pairs")
+    shared = rows.groupBy("signature").agg(F.min("node").alias("_least"), F.max("node").alias("_most")).where("_least <> _most")
+    buckets = common.store(rows.join(shared.select("signature"), "signature").distinct(), "join-buckets")
     repeats = common.has_repeats(sets, "id", "key")
-    texts = _texts_of(pairs, docs, nodes, id_col, text, repeats)
-    links = common.store(verify(pairs, texts, n, percent), "join-links")
-    group = connected(links)
 
-    members = (buckets.join(nodes.select("node", "size", "sketch"), "node")
-               .join(group.select("node", "root"), "node", "left").where("node <> pivot")
-               .select("signature", "node", "size", "sketch", F.coalesce("root", "node").alias("group")))
+    links, members = None, buckets.withColumn("group", F.col("node"))
+    for turn in range(ROUNDS):
+        pairs = common.store(_by_sketch(_with_sketches(_stars(members, turn), nodes), percent), "join-pairs")
+        found = common.store(verify(pairs, _texts_of(pairs, docs, nodes, id_col, text, repeats), n, percent), "join-links")
+        links = found if links is None else links.union(found)
+        group = connected(links)
+        members = buckets.join(group.select("node", "root"), "node", "left").select("signature", "node", F.coalesce("root", "node").alias("group"))
+        if found.isEmpty():
+            break
+
+    members = members.join(nodes.select("node", "size", "sketch"), "node")
     more = common.store(_pairs_within(members, percent), "join-more-pairs")
-    found = common.store(verify(more, _texts_of(more, docs, nodes, id_col, text, repeats), n, percent), "join-more-links")
-    root = connected(common.store(links.union(found), "join-all-links"))
+    last = common.store(verify(more, _texts_of(more, docs, nodes, id_col, text, repeats), n, percent), "join-more-links")
+    root = group if last.isEmpty() else connected(links.union(last))
     named = nodes.join(root, "node", "left").select("node", "first", F.coalesce("root", "node").alias("root"))
     smallest = named.groupBy("root").agg(F.min("first").alias("component_id"))
     labels = named.join(smallest, "root").select("node", "component_id")
@@ -287,6 +283,25 @@ def groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id
             .select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")))
 
 
+def _stars(members: DataFrame, turn: int) -> DataFrame:
+    """Pairs of each bucket's members with its pivot, where both are in different groups.
+
+    Buckets order their members in ``PIVOTS`` different ways, new ones in every turn.
+    """
+    way = F.xxhash64(F.pmod(F.xxhash64("signature"), F.lit(PIVOTS)), F.lit(turn))
+    pivots = (members.groupBy("signature")
+              .agg(F.min(F.struct(F.col("node").bitwiseXOR(way).alias("place"), "node", "group")).alias("p"),
+                   F.min("group").alias("_least"), F.max("group").alias("_most")).where("_least <> _most")
+              .select("signature", F.col("p.node").alias("b"), F.col("p.group").alias("_pivot_group")))
+    return members.join(pivots, "signature").where("group <> _pivot_group").select(F.col("node").alias("a"), "b").distinct()
+
+
+def _with_sketches(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    a = nodes.select(F.col("node").alias("a"), "size", "sketch")
+    b = nodes.select(F.col("node").alias("b"), F.col("size").alias("size2"), F.col("sketch").alias("sketch2"))
+    return pairs.join(a, "a").join(b, "b")
+
+
 def _by_sketch(pairs: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) that their sketches do not rule out."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
