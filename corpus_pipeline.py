@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagwatch.functions.joins import broadcast_if_small
 from tagwatch.llm import common, jaccard_join, packing, quality_rules, toxicity
 
 
@@ -24,6 +25,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """
     scored = toxicity.score(docs, common.read(spark, sf_dir, "labels")).where("score >= 0.5")
     toxic = scored.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
+    toxic = broadcast_if_small(common.store(toxic, "toxic-rows"), [])
     return docs.join(toxic, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left_anti")
 
 
