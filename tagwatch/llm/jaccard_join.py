@@ -35,7 +35,7 @@ CACHED_WORDS = 500_000
 # Ways in which buckets choose the member that the others are compared with first, and turns of doing so. A single
 # pivot could be an outlier of a large group of near copies, and one for every bucket would pair each copy with many
 # others. Every turn joins most of what the one before left apart; the rest is compared block by block.
-PIVOTS, ROUNDS = 2, 4
+PIVOTS, ROUNDS = 2, 3
 MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xFF51AFD7ED558CCD)]
 
 
@@ -259,7 +259,7 @@ def groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id
     # Dealt once: finding the shared signatures and keeping their rows read the same shuffle.
     rows = signed(docs, n, percent, text).repartition("signature")
     shared = rows.groupBy("signature").agg(F.min("node").alias("_least"), F.max("node").alias("_most")).where("_least <> _most")
-    buckets = common.store(rows.join(shared.select("signature"), "signature").distinct(), "join-buckets")
+    buckets = _distinct_buckets(common.store(rows.join(shared.select("signature"), "signature").distinct(), "join-buckets"))
     repeats = common.has_repeats(sets, "id", "key")
 
     links, members = None, buckets.withColumn("group", F.col("node"))
@@ -283,16 +283,26 @@ def groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id
             .select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")))
 
 
+def _distinct_buckets(buckets: DataFrame) -> DataFrame:
+    """One bucket of those with the same members: near copies agree in many segments, and one of them says it all.
+
+    Equal members are told by their number and two 64-bit digests, so no bucket is gathered in a row.
+    """
+    marks = buckets.groupBy("signature").agg(F.count(F.lit(1)).alias("_n"), F.bit_xor(F.xxhash64("node")).alias("_x"),
+                                             F.bit_xor(F.xxhash64("node", F.lit(1))).alias("_y"))
+    chosen = marks.groupBy("_n", "_x", "_y").agg(F.min("signature").alias("signature")).select("signature")
+    return common.store(buckets.join(chosen, "signature"), "join-distinct-buckets")
+
+
 def _stars(members: DataFrame, turn: int) -> DataFrame:
     """Pairs of each bucket's members with its pivot, where both are in different groups.
 
     Buckets order their members in ``PIVOTS`` different ways, new ones in every turn.
     """
     way = F.xxhash64(F.pmod(F.xxhash64("signature"), F.lit(PIVOTS)), F.lit(turn))
-    pivots = (members.groupBy("signature")
-              .agg(F.min(F.struct(F.col("node").bitwiseXOR(way).alias("place"), "node", "group")).alias("p"),
-                   F.min("group").alias("_least"), F.max("group").alias("_most")).where("_least <> _most")
-              .select("signature", F.col("p.node").alias("b"), F.col("p.group").alias("_pivot_group")))
+    first = F.min(F.struct(F.col("node").bitwiseXOR(way).alias("place"), "group")).alias("p")
+    pivots = members.groupBy("signature").agg(first).select(
+        "signature", F.col("p.place").bitwiseXOR(way).alias("b"), F.col("p.group").alias("_pivot_group"))
     return members.join(pivots, "signature").where("group <> _pivot_group").select(F.col("node").alias("a"), "b").distinct()
 
 
