@@ -7,7 +7,7 @@ Where it costs less, half as many segments are indexed with their one-deletion n
 which still match when the segment differs in one shingle. Every candidate is verified exactly.
 
 Only connectivity is needed for groups, so no bucket is expanded into pairs: its members are first
-compared with a pivot, a few times over, and what stays unconnected is compared block by block on small sketches.
+compared with one pivot, and what stays unconnected is compared block by block on small sketches.
 """
 
 from __future__ import annotations
@@ -32,10 +32,6 @@ CANDIDATE_COST, SHARED_TEXT = 25.0, 0.5
 BLOCK = 512
 BATCH_ROWS = 1_000
 CACHED_WORDS = 500_000
-# Ways in which buckets choose the member that the others are compared with first, and turns of doing so. A single
-# pivot could be an outlier of a large group of near copies, and one for every bucket would pair each copy with many
-# others. Every turn joins most of what the one before left apart; the rest is compared block by block.
-PIVOTS, ROUNDS = 2, 3
 MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xFF51AFD7ED558CCD)]
 
 
@@ -143,48 +139,27 @@ def sketch(s: np.ndarray) -> bytes:
     return np.minimum(np.bincount((s & np.uint64(CELLS - 1)).astype(np.int64), minlength=CELLS), 255).astype(np.uint8).tobytes()
 
 
-def _shingled(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray], list[int | None]]]:
-    """Batches of (id, text) with the texts' shingle sets and a hash of each set; an empty set has none."""
-    hashes = WordHashes()
-    for whole in batches:
-        for at in range(0, whole.num_rows, BATCH_ROWS):
-            b = whole.slice(at, BATCH_ROWS)
-            sets = [shingles(t, n, hashes) for t in b.column(1).to_pylist()]
-            yield b, sets, [xxhash.xxh3_64_intdigest(s.tobytes()) - 2**63 if len(s) else None for s in sets]
-
-
-def index(docs: DataFrame, n: int, id_col: str, text: str) -> DataFrame:
-    """Per input row: its id, ``key`` (hash of the text), set size, ``node`` (hash of the set, equal for equal sets) and sketch."""
+def index(docs: DataFrame, n: int, percent: int, id_col: str, text: str) -> DataFrame:
+    """Per input row: its id, ``key`` (hash of the text), set size, ``node`` (hash of the set, equal for equal sets), sketch and signatures."""
     kind = docs.select(F.col(id_col)).schema[0].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b, sets, nodes in _shingled(batches, n):
-            yield pa.RecordBatch.from_arrays(
-                [b.column(0), b.column(2), pa.array(map(len, sets), pa.int64()), pa.array(nodes, pa.int64()),
-                 pa.array(map(sketch, sets), pa.binary())], ["id", "key", "size", "node", "sketch"])
+        hashes, partition = WordHashes(), Partition(percent)
+        for whole in batches:
+            for at in range(0, whole.num_rows, BATCH_ROWS):
+                b = whole.slice(at, BATCH_ROWS)
+                sets = [shingles(t, n, hashes) for t in b.column(1).to_pylist()]
+                found = [partition.signatures(s) for s in sets]
+                ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([
+                    b.column(0), b.column(2), pa.array(map(len, sets), pa.int64()),
+                    pa.array([xxhash.xxh3_64_intdigest(s.tobytes()) - 2**63 if len(s) else None for s in sets], pa.int64()),
+                    pa.array(map(sketch, sets), pa.binary()),
+                    pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found).view(np.int64)))],
+                    ["id", "key", "size", "node", "sketch", "signatures"])
 
     return docs.select(F.col(id_col), F.col(text).cast("binary").alias("_text"), F.xxhash64(text).alias("_key")).mapInArrow(
-        run, f"id {kind}, key long, size long, node long, sketch binary")
-
-
-def signed(docs: DataFrame, n: int, percent: int, text: str) -> DataFrame:
-    """``node`` and ``signature`` of every text's set. A task lists a set once, however many copies it reads.
-
-    The texts are hashed again for this: that costs less than keeping all signatures on disk.
-    """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        partition, seen = Partition(percent), set()
-        for _, sets, nodes in _shingled(batches, n):
-            if len(seen) > CACHED_WORDS:
-                seen.clear()
-            new = {node: s for node, s in zip(nodes, sets) if node is not None and node not in seen}
-            seen.update(new)
-            found = [partition.signatures(s) for s in new.values()]
-            if found:
-                owners = np.repeat(np.fromiter(new, np.int64, len(new)), list(map(len, found)))
-                yield pa.RecordBatch.from_arrays([pa.array(owners), pa.array(np.concatenate(found).view(np.int64))], ["node", "signature"])
-
-    return docs.select(F.lit(0), F.col(text).cast("binary").alias("_text")).mapInArrow(run, "node long, signature long")
+        run, f"id {kind}, key long, size long, node long, sketch binary, signatures array<long>")
 
 
 def _possible(percent: int, size_a: np.ndarray, size_b: np.ndarray, sketch_a: np.ndarray, sketch_b: np.ndarray) -> np.ndarray:
@@ -251,67 +226,41 @@ def groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id
     Null, empty and blank texts are linked with nothing. Rows that repeat an id form one document:
     links of any of its texts count, and each row gets the smallest id its own text reaches.
     """
-    sets = common.store(index(docs, n, id_col, text), "shingle-sets")
+    sets = common.store(index(docs, n, percent, id_col, text), "shingle-sets")
     # The row whose text stands for the set: that with the smallest id, and of several texts under it, one.
     least = F.min(F.struct(F.col("id").isNull().alias("none"), "id", "key", "size", "sketch")).alias("s")
     nodes = common.store(sets.where("node IS NOT NULL").groupBy("node").agg(least).select(
         "node", F.col("s.id").alias("first"), "s.key", "s.size", "s.sketch"), "join-nodes")
     # Dealt once: finding the shared signatures and keeping their rows read the same shuffle.
-    rows = signed(docs, n, percent, text).repartition("signature")
-    shared = rows.groupBy("signature").agg(F.min("node").alias("_least"), F.max("node").alias("_most")).where("_least <> _most")
-    buckets = _distinct_buckets(common.store(rows.join(shared.select("signature"), "signature").distinct(), "join-buckets"))
-    repeats = common.has_repeats(sets, "id", "key")
-
-    links, members = None, buckets.withColumn("group", F.col("node"))
-    for turn in range(ROUNDS):
-        pairs = common.store(_by_sketch(_with_sketches(_stars(members, turn), nodes), percent), "join-pairs")
-        found = common.store(verify(pairs, _texts_of(pairs, docs, nodes, id_col, text, repeats), n, percent), "join-links")
-        links = found if links is None else links.union(found)
-        group = connected(links)
-        members = buckets.join(group.select("node", "root"), "node", "left").select("signature", "node", F.coalesce("root", "node").alias("group"))
-        if found.isEmpty():
-            break
-
-    members = members.join(nodes.select("node", "size", "sketch"), "node")
+    rows = sets.select("node", F.explode("signatures").alias("signature")).repartition("signature")
+    # Each bucket orders its members in its own way, so that buckets of one large group get different pivots.
+    order = F.col("node").bitwiseXOR(F.col("signature"))
+    shared = (rows.groupBy("signature").agg(F.min(order).alias("_least"), F.max(order).alias("_most")).where("_least <> _most")
+              .withColumn("pivot", F.col("_least").bitwiseXOR(F.col("signature"))))
+    buckets = common.store(rows.join(shared.select("signature", "pivot"), "signature").distinct(), "join-buckets")
+
+    size_ok = f"least(size, size2) * 100 >= greatest(size, size2) * {percent}"
+    other = nodes.select(F.col("node").alias("b"), F.col("size").alias("size2"), F.col("sketch").alias("sketch2"))
+    stars = (buckets.where("node <> pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()
+             .join(nodes.select(F.col("node").alias("a"), "size", "sketch"), "a").join(other, "b").where(size_ok))
+    pairs = common.store(_by_sketch(stars, percent), "join-pairs")
+    texts = _texts_of(pairs, docs, nodes, id_col, text)
+    links = common.store(verify(pairs, texts, n, percent), "join-links")
+    group = connected(links)
+
+    members = (buckets.join(nodes.select("node", "size", "sketch"), "node")
+               .join(group.select("node", "root"), "node", "left").where("node <> pivot")
+               .select("signature", "node", "size", "sketch", F.coalesce("root", "node").alias("group")))
     more = common.store(_pairs_within(members, percent), "join-more-pairs")
-    last = common.store(verify(more, _texts_of(more, docs, nodes, id_col, text, repeats), n, percent), "join-more-links")
-    root = group if last.isEmpty() else connected(links.union(last))
+    found = common.store(verify(more, _texts_of(more, docs, nodes, id_col, text), n, percent), "join-more-links")
+    root = connected(common.store(links.union(found), "join-all-links"))
     named = nodes.join(root, "node", "left").select("node", "first", F.coalesce("root", "node").alias("root"))
     smallest = named.groupBy("root").agg(F.min("first").alias("component_id"))
     labels = named.join(smallest, "root").select("node", "component_id")
-    return (sets.drop("sketch", "key").join(labels, "node", "left")
+    return (sets.drop("signatures", "sketch", "key").join(labels, "node", "left")
             .select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")))
 
 
-def _distinct_buckets(buckets: DataFrame) -> DataFrame:
-    """One bucket of those with the same members: near copies agree in many segments, and one of them says it all.
-
-    Equal members are told by their number and two 64-bit digests, so no bucket is gathered in a row.
-    """
-    marks = buckets.groupBy("signature").agg(F.count(F.lit(1)).alias("_n"), F.bit_xor(F.xxhash64("node")).alias("_x"),
-                                             F.bit_xor(F.xxhash64("node", F.lit(1))).alias("_y"))
-    chosen = marks.groupBy("_n", "_x", "_y").agg(F.min("signature").alias("signature")).select("signature")
-    return common.store(buckets.join(chosen, "signature"), "join-distinct-buckets")
-
-
-def _stars(members: DataFrame, turn: int) -> DataFrame:
-    """Pairs of each bucket's members with its pivot, where both are in different groups.
-
-    Buckets order their members in ``PIVOTS`` different ways, new ones in every turn.
-    """
-    way = F.xxhash64(F.pmod(F.xxhash64("signature"), F.lit(PIVOTS)), F.lit(turn))
-    first = F.min(F.struct(F.col("node").bitwiseXOR(way).alias("place"), "group")).alias("p")
-    pivots = members.groupBy("signature").agg(first).select(
-        "signature", F.col("p.place").bitwiseXOR(way).alias("b"), F.col("p.group").alias("_pivot_group"))
-    return members.join(pivots, "signature").where("group <> _pivot_group").select(F.col("node").alias("a"), "b").distinct()
-
-
-def _with_sketches(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    a = nodes.select(F.col("node").alias("a"), "size", "sketch")
-    b = nodes.select(F.col("node").alias("b"), F.col("size").alias("size2"), F.col("sketch").alias("sketch2"))
-    return pairs.join(a, "a").join(b, "b")
-
-
 def _by_sketch(pairs: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) that their sketches do not rule out."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -324,17 +273,13 @@ def _by_sketch(pairs: DataFrame, percent: int) -> DataFrame:
     return pairs.select("a", "b", "size", "size2", "sketch", "sketch2").mapInArrow(run, "a long, b long")
 
 
-def _texts_of(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, id_col: str, text: str, repeats: bool) -> DataFrame:
-    """The text that stands for every node named in ``pairs``, found by its id and its hash: an id may have several texts.
-
-    Only where rows repeat both (``repeats``) do texts have to be moved to leave one of them.
-    """
+def _texts_of(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, id_col: str, text: str) -> DataFrame:
+    """The text that stands for every node named in ``pairs``, found by its id and its hash: an id may have several texts."""
     wanted = common.store(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
                           .join(nodes.select("node", "first", F.col("key").alias("_key")), "node"), "join-wanted")
     rows = docs.select(F.col(id_col).alias("_id"), F.col(text).cast("binary").alias("text"), F.xxhash64(text).alias("key"))
     same = F.col("_id").eqNullSafe(F.col("first")) & (F.col("key") == F.col("_key"))
-    found = rows.join(wanted, same).select("node", "text")
-    return common.store(found.dropDuplicates(["node"]) if repeats else found, "join-texts")
+    return common.store(rows.join(wanted, same).select("node", "text").dropDuplicates(["node"]), "join-texts")
 
 
 def join_documents(spark: SparkSession, folder: str) -> DataFrame:
