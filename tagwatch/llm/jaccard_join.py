@@ -263,20 +263,22 @@ def groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id
     buckets = _distinct_buckets(common.store(rows.join(shared.select("signature"), "signature").distinct(), "join-buckets"))
     repeats = common.has_repeats(sets, "id", "key")
 
-    links, members = None, buckets.withColumn("group", F.col("node"))
+    # Only texts that share a signature with another can have partners; the sketches of the rest stay behind.
+    met = common.store(nodes.join(buckets.select("node").distinct(), "node", "left_semi"), "join-met")
+    group, members = None, buckets.withColumn("group", F.col("node"))
     for turn in range(ROUNDS):
-        pairs = common.store(_by_sketch(_with_sketches(_stars(members, turn), nodes), percent), "join-pairs")
-        found = common.store(verify(pairs, _texts_of(pairs, docs, nodes, id_col, text, repeats), n, percent), "join-links")
-        links = found if links is None else links.union(found)
-        group = connected(links)
-        members = buckets.join(group.select("node", "root"), "node", "left").select("signature", "node", F.coalesce("root", "node").alias("group"))
-        if found.isEmpty():
+        pairs = common.store(_by_sketch(_with_sketches(_stars(members, turn), met), percent), "join-pairs")
+        found = common.store(verify(pairs, _texts_of(pairs, docs, met, id_col, text, repeats), n, percent), "join-links")
+        if group is not None and found.isEmpty():
             break
+        # The groups so far stand for all earlier links.
+        group = connected(found if group is None else group.union(found))
+        members = buckets.join(group, "node", "left").select("signature", "node", F.coalesce("root", "node").alias("group"))
 
-    members = members.join(nodes.select("node", "size", "sketch"), "node")
+    members = members.join(met.select("node", "size", "sketch"), "node")
     more = common.store(_pairs_within(members, percent), "join-more-pairs")
-    last = common.store(verify(more, _texts_of(more, docs, nodes, id_col, text, repeats), n, percent), "join-more-links")
-    root = group if last.isEmpty() else connected(links.union(last))
+    last = common.store(verify(more, _texts_of(more, docs, met, id_col, text, repeats), n, percent), "join-more-links")
+    root = group if last.isEmpty() else connected(group.union(last))
     named = nodes.join(root, "node", "left").select("node", "first", F.coalesce("root", "node").alias("root"))
     smallest = named.groupBy("root").agg(F.min("first").alias("component_id"))
     labels = named.join(smallest, "root").select("node", "component_id")
