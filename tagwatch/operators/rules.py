@@ -3,7 +3,8 @@
 A row rule is a boolean ``Column`` that is true on an offending row, plus the
 fields and order of its sample offenders. The builders below make rules for any
 event-like table; ``default_rules`` is the suite that the audit logs, in the
-order it is logged. Flags are null-safe: a rule never yields null.
+order it is logged. Flags are null-safe: a rule never yields null. A rule passes with
+up to ``threshold`` violations, none by default.
 """
 
 from __future__ import annotations
@@ -55,61 +56,61 @@ def _col(c: str) -> Column:
 
 
 def not_null(name: str, column: str, severity: str, sample_fields: Sequence[str],
-             description: str | None = None) -> RowRule:
+             description: str | None = None, threshold: int = 0) -> RowRule:
     return RowRule(name, description or f"{column} is missing", severity,
-                   _col(column).isNull(), tuple(sample_fields))
+                   _col(column).isNull(), tuple(sample_fields), threshold=threshold)
 
 
 def not_future(name: str, column: str, as_of, hours: int, severity: str,
-               sample_fields: Sequence[str], description: str | None = None) -> RowRule:
+               sample_fields: Sequence[str], description: str | None = None, threshold: int = 0) -> RowRule:
     cutoff = (as_of + timedelta(hours=hours)).isoformat(sep=" ")
     flag = F.coalesce(_col(column) > F.lit(cutoff).cast("timestamp_ntz"), F.lit(False))
     return RowRule(name, description or f"{column} more than {hours} hours after the audit time",
                    severity, flag, tuple(sample_fields), sample_order=column,
-                   timestamp_fields=(column,))
+                   threshold=threshold, timestamp_fields=(column,))
 
 
 def accepted_values(name: str, column: str, values: Sequence[str], collation: str, severity: str,
                     sample_fields: Sequence[str], when: Column | None = None,
-                    description: str | None = None) -> RowRule:
+                    description: str | None = None, threshold: int = 0) -> RowRule:
     """Offending when the value is null or not loosely one of ``values``."""
     bad = ~F.coalesce(loose_in(column, values, collation), F.lit(False))
     flag = bad if when is None else (when & bad)
     return RowRule(name, description or f"{column} outside the accepted values", severity,
-                   flag, tuple(sample_fields))
+                   flag, tuple(sample_fields), threshold=threshold)
 
 
 def not_blank(name: str, column: str, severity: str, sample_fields: Sequence[str],
-              when: Column | None = None, description: str | None = None) -> RowRule:
+              when: Column | None = None, description: str | None = None, threshold: int = 0) -> RowRule:
     """Offending when the value is null or the empty string (no trimming)."""
     bad = F.coalesce(_col(column), F.lit("")) == F.lit("")
     flag = bad if when is None else (when & bad)
     return RowRule(name, description or f"{column} is missing or empty", severity, flag,
-                   tuple(sample_fields))
+                   tuple(sample_fields), threshold=threshold)
 
 
 def in_range(name: str, column: str, gt, le, severity: str, sample_fields: Sequence[str],
-             when: Column | None = None, description: str | None = None) -> RowRule:
+             when: Column | None = None, description: str | None = None, threshold: int = 0) -> RowRule:
     """Offending when the value is null, not above ``gt`` or above ``le``."""
     ok = F.coalesce((_col(column) > F.lit(gt)) & (_col(column) <= F.lit(le)), F.lit(False))
     flag = ~ok if when is None else (when & ~ok)
     return RowRule(name, description or f"{column} missing or outside ({gt}, {le}]", severity,
-                   flag, tuple(sample_fields))
+                   flag, tuple(sample_fields), threshold=threshold)
 
 
 def has_prefix(name: str, column: str, prefixes: Sequence[str], collation: str, severity: str,
-               sample_fields: Sequence[str], description: str | None = None) -> RowRule:
+               sample_fields: Sequence[str], description: str | None = None, threshold: int = 0) -> RowRule:
     """Offending when a non-null value begins with none of the prefixes."""
     starts = loose_startswith_any(column, prefixes, collation)
     flag = _col(column).isNotNull() & ~F.coalesce(starts, F.lit(False))
     return RowRule(name, description or f"{column} does not start with an accepted prefix",
-                   severity, flag, tuple(sample_fields))
+                   severity, flag, tuple(sample_fields), threshold=threshold)
 
 
 def unique(name: str, column: str, collation: str, severity: str,
-           description: str | None = None) -> UniqueRule:
+           description: str | None = None, threshold: int = 0) -> UniqueRule:
     return UniqueRule(name, description or f"surplus rows of repeated {column}", severity,
-                      column, collation)
+                      column, collation, threshold)
 
 
 def is_purchase(settings: AuditSettings) -> Column:
