@@ -1,8 +1,9 @@
 """Streaming audit jobs over the event table and the landing lines.
 
-Each job reads its table as a file stream and runs until the available files
-are processed (``availableNow``), or continuously when ``available_now`` is
-false. Loose key groups cannot be held in Spark's state store (it needs keys
+Each job reads its table as a file stream, runs until the available files are
+processed and returns its result. With ``available_now=False`` it keeps running
+and returns the running query at once; the tables under its work folder hold the
+result of every finished micro-batch. Loose key groups cannot be held in Spark's state store (it needs keys
 that compare by bytes), so keyed state lives in small snapshot tables that
 each micro-batch merges into; see ``BatchState``. The state is compact: per
 loose event-id group, per (channel, session) or per date, never raw events.
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tagwatch.config import DEFAULT_AS_OF, AuditSettings
 from tagwatch.functions.numeric import percent
@@ -29,13 +31,17 @@ from tagwatch.streaming.sources import event_stream, landing_stream
 from tagwatch.streaming.state import BatchState, has_batch, publish_batch
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True):
-    q = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-    q = q.trigger(availableNow=True) if available_now else q.trigger(processingTime="1 minute")
-    started = q.start()
-    if available_now:
-        started.awaitTermination()
-    return started
+def _start(writer: DataStreamWriter, available_now: bool) -> StreamingQuery:
+    """Start the stream; with ``available_now``, return once it has processed the files there are."""
+    if not available_now:
+        return writer.trigger(processingTime="1 minute").start()
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    return query
+
+
+def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    return _start(stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint), available_now)
 
 
 def _key_groups(df: DataFrame, collation: str) -> DataFrame:
@@ -48,7 +54,7 @@ def _key_groups(df: DataFrame, collation: str) -> DataFrame:
 # ---------------------------------------------------------------- check verdicts
 
 def stream_verdicts(spark: SparkSession, source: str, work: str, settings: AuditSettings,
-                    max_files: int | None = None, available_now: bool = True) -> DataFrame:
+                    max_files: int | None = None, available_now: bool = True) -> DataFrame | StreamingQuery:
     """Keep the 11 check verdicts current; return the verdict table after the run.
 
     State: the running count of each row check, the number of rows with an
@@ -108,14 +114,16 @@ def stream_verdicts(spark: SparkSession, source: str, work: str, settings: Audit
         if not has_batch(verdict_table, batch_id):
             publish_batch(verdict_table, verdicts_of(state.read()), batch_id)
 
-    _run(event_stream(spark, source, max_files), handle, f"{work}/checkpoint", available_now)
+    query = _run(event_stream(spark, source, max_files), handle, f"{work}/checkpoint", available_now)
+    if not available_now:
+        return query
     return verdict_table.read()
 
 
 # ---------------------------------------------------------------- quality by day
 
 def stream_daily_quality(spark: SparkSession, source: str, work: str, settings: AuditSettings,
-                         max_files: int | None = None, available_now: bool = True) -> DataFrame:
+                         max_files: int | None = None, available_now: bool = True) -> DataFrame | StreamingQuery:
     """Keep daily total and bad-event counts current; return the daily table after the run.
 
     A row is bad when a row check fails or it is a surplus copy of a loose
@@ -181,14 +189,16 @@ def stream_daily_quality(spark: SparkSession, source: str, work: str, settings:
         if not has_batch(daily, batch_id):
             publish_batch(daily, daily_of(state.read()), batch_id)
 
-    _run(event_stream(spark, source, max_files), handle, f"{work}/checkpoint", available_now)
+    query = _run(event_stream(spark, source, max_files), handle, f"{work}/checkpoint", available_now)
+    if not available_now:
+        return query
     return daily.read()
 
 
 # ---------------------------------------------------------------- channel mart
 
 def stream_mart(spark: SparkSession, source: str, work: str, settings: AuditSettings,
-                max_files: int | None = None, available_now: bool = True) -> DataFrame:
+                max_files: int | None = None, available_now: bool = True) -> DataFrame | StreamingQuery:
     """Maintain the channel mart from the stream; return the stored mart after the run.
 
     State: one row per (channel label, session) with both populations' row
@@ -213,14 +223,16 @@ def stream_mart(spark: SparkSession, source: str, work: str, settings: AuditSett
             publish_batch(mart, conv.mart_from_channels(conv.channel_rollup(state.read()), settings.as_of)
                           .select(*MART_COLUMNS), batch_id)
 
-    _run(event_stream(spark, source, max_files), handle, f"{work}/checkpoint", available_now)
+    query = _run(event_stream(spark, source, max_files), handle, f"{work}/checkpoint", available_now)
+    if not available_now:
+        return query
     return mart.read()
 
 
 # ---------------------------------------------------------------- alerts
 
 def stream_future(spark: SparkSession, source: str, work: str, hours: int = 24,
-                  max_files: int | None = None, available_now: bool = True) -> DataFrame:
+                  max_files: int | None = None, available_now: bool = True) -> DataFrame | StreamingQuery:
     """Append an alert for each event stamped more than ``hours`` after it arrived.
 
     Stateless: the Parquet sink and its checkpoint make the appends exactly once.
@@ -233,16 +245,16 @@ def stream_future(spark: SparkSession, source: str, work: str, hours: int = 24,
     path = f"{work}/future_alerts"
     w = (alerts.writeStream.format("parquet").option("checkpointLocation", f"{work}/checkpoint")
          .option("path", path))
-    q = w.trigger(availableNow=True).start() if available_now else w.trigger(processingTime="1 minute").start()
-    if available_now:
-        q.awaitTermination()
+    query = _start(w, available_now)
+    if not available_now:
+        return query
     if not path_exists(spark, f"{path}/_spark_metadata"):
         return spark.createDataFrame([], alerts.schema)
     return spark.read.parquet(path)
 
 
 def stream_duplicates(spark: SparkSession, source: str, work: str, settings: AuditSettings,
-                      max_files: int | None = None, available_now: bool = True) -> DataFrame:
+                      max_files: int | None = None, available_now: bool = True) -> DataFrame | StreamingQuery:
     """Keep a table of surplus copies of loose event-id groups, each with its group's lowest id.
 
     State: per group its lowest id and that row's spelling, plus the current
@@ -298,7 +310,9 @@ def stream_duplicates(spark: SparkSession, source: str, work: str, settings: Aud
             alerts = state.read().where("kind = 'alert'").select("id", "event_id", "original_id")
             publish_batch(alerts_table, alerts, batch_id)
 
-    _run(event_stream(spark, source, max_files), handle, f"{work}/checkpoint", available_now)
+    query = _run(event_stream(spark, source, max_files), handle, f"{work}/checkpoint", available_now)
+    if not available_now:
+        return query
     if not alerts_table.versions():
         return spark.createDataFrame([], "id bigint, event_id string, original_id bigint")
     return alerts_table.read()
@@ -310,7 +324,7 @@ LOADED = ["batch_id", "line_no", *EVENT_COLUMNS]
 
 
 def stream_ingest(spark: SparkSession, source: str, events: DataFrame, work: str, settings: AuditSettings,
-                  max_files: int | None = None, available_now: bool = True) -> DataFrame:
+                  max_files: int | None = None, available_now: bool = True) -> DataFrame | StreamingQuery:
     """Conform landing lines as they arrive and append accepted ones to the event table.
 
     Rejected lines go to a quarantine table. Ids are larger than every stored
@@ -343,7 +357,9 @@ def stream_ingest(spark: SparkSession, source: str, events: DataFrame, work: str
          .select(*LOADED).write.mode("append").partitionBy("event_date").parquet(loaded_path))
         conformed.unpersist()
 
-    _run(landing_stream(spark, source, max_files), handle, f"{work}/checkpoint", available_now)
+    query = _run(landing_stream(spark, source, max_files), handle, f"{work}/checkpoint", available_now)
+    if not available_now:
+        return query
     if not path_exists(spark, loaded_path):
         return spark.createDataFrame([], LOADED_SCHEMA)
     return spark.read.schema(LOADED_SCHEMA).parquet(loaded_path).select(*LOADED)

@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 import shutil
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import Window
@@ -18,6 +19,7 @@ from tagwatch.config import AuditSettings
 from tagwatch.operators import checks, impact
 from tagwatch.operators.conversion import channel_summary
 from tagwatch.operators.rules import default_rules
+from tagwatch.sources.store import SnapshotTable
 from tagwatch.sources.tables import read_events, read_landing
 from tagwatch.streaming import jobs as sj
 
@@ -165,3 +167,22 @@ def test_stream_ingest_completes_a_batch_written_in_part(spark, sf_small, work_d
     lines = sorted((r.batch_id, r.line_no) for r in got.collect())
     assert lines == sorted((r.batch_id, r.line_no) for r in whole.collect())
     assert got.select("id").distinct().count() == len(lines)
+
+
+def test_continuous_jobs_return_the_running_query(spark, split, work_dir):
+    root, ev = split
+    s = AuditSettings.of()
+    running = {"verdicts": sj.stream_verdicts(spark, root, f"{work_dir}/verdicts", s, available_now=False),
+               "future": sj.stream_future(spark, root, f"{work_dir}/future", available_now=False)}
+    try:
+        assert all(q.isActive for q in running.values())
+        stop = time.monotonic() + 120
+        while not all(q.recentProgress for q in running.values()) and time.monotonic() < stop:
+            time.sleep(0.5)
+        got = SnapshotTable(spark, f"{work_dir}/verdicts/verdicts").read()
+        _same(got, checks.verdicts(ev, default_rules(s)).select(*checks.VERDICT_COLUMNS))
+        late = ev.where("event_ts > ingested_at + INTERVAL 24 HOURS").select("id")
+        _same(spark.read.parquet(f"{work_dir}/future/future_alerts").select("id"), late)
+    finally:
+        for q in running.values():
+            q.stop()
