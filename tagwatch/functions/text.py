@@ -140,7 +140,8 @@ class LooseKeys:
         odd = materialize(odd_rows.distinct())
         groups = materialize(odd.groupBy(F.collate(F.col("_sp"), collation).alias("_g"))
                              .agg(F.min("_sp").alias("_canon")))
-        ascii_values = universe.where(c.rlike(ASCII_TEXT)).select(c.alias("_a"))
+        # Each text once: a join on collated text sorts all rows of a text in one task.
+        ascii_values = universe.where(c.rlike(ASCII_TEXT)).select(c.alias("_a")).distinct()
         partners = (ascii_values.join(broadcast_if_small(groups, ["_canon"]),
                                       F.collate(F.col("_a"), collation) == F.col("_g"))
                     .groupBy("_canon").agg(F.min(F.lower("_a")).alias("_fold")))

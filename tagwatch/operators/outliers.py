@@ -116,7 +116,9 @@ def _value_drift(lines: DataFrame, ev: DataFrame) -> DataFrame:
 def batch_drift(landing: DataFrame, ev: DataFrame, collation: str) -> DataFrame:
     """How far each landing batch strays from the stored events, from 0 (alike) to 1 (nothing in common)."""
     lines = landing.select("batch_id", "line_no", label_column().alias("source_medium"), "event_name",
-                           parse_value(F.col("value"))[0].alias("value")).dropDuplicates(["batch_id", "line_no"])
+                           parse_value(F.col("value"))[0].alias("value"))
+    # Repeats are few. Dealing the lines first spares each reading task a sort of all that it read.
+    lines = lines.repartition("batch_id", "line_no").dropDuplicates(["batch_id", "line_no"])
     stored = ev.select(label_column().alias("source_medium"), "event_name", "value")
     out = lines.groupBy("batch_id").agg(F.count(F.lit(1)).alias("lines"))
     for drift in (_label_drift(lines, stored, "source_medium", collation, "channel_drift"),

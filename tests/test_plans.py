@@ -5,7 +5,9 @@ from __future__ import annotations
 import glob
 import os
 
-from tagwatch.config import AuditSettings
+from tagwatch.config import LOOSE_COLLATION, AuditSettings
+from tagwatch.functions import joins
+from tagwatch.functions.text import LooseKeys
 from tagwatch.operators import checks, conversion
 from tagwatch.operators.rules import default_rules
 from tagwatch.plans import mart_jobs
@@ -61,3 +63,14 @@ def test_per_day_mart_writes_one_file_per_date_from_parallel_tasks(spark, sf_mid
     assert len(folders) == dates
     for f in folders:
         assert len(glob.glob(os.path.join(f, "*.parquet"))) == 1, f
+
+
+def test_repeated_texts_are_joined_to_other_spellings_once(spark, monkeypatch):
+    kept, keep = [], joins.materialize
+    monkeypatch.setattr(joins, "materialize", lambda df: kept.append(df) or keep(df))
+    rows = spark.createDataFrame([("Cafe",)] * 500 + [("cafe",), ("caf\u00e9",), ("\u00fcber",), ("tea",), (None,)], "name string")
+    keys = LooseKeys(rows, "name", LOOSE_COLLATION).add(rows)
+    assert keys.where("_key = 'cafe'").count() == 502
+    assert keys.select("_key").distinct().count() == 4
+    # One row per text, not per event, goes to the join on collated text.
+    assert "HashAggregate(keys=[_a#" in _plan(kept[-1])
